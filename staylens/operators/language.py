@@ -36,10 +36,13 @@ MAX_LANGUAGES = 500
 
 
 def trigram_array(prepared: Column) -> Column:
-    """Every 3-character substring of ' ' + text + ' ', with repeats; empty for empty text."""
+    """Every 3-character substring of ' ' + text + ' ', with repeats, in one regex pass.
+
+    A zero-width lookahead matches at every position, so the substrings overlap;
+    an empty text gives an empty array.
+    """
     padded = F.concat(F.lit(" "), prepared, F.lit(" "))
-    n = F.length(prepared)
-    return F.when(n > 0, F.transform(F.sequence(F.lit(1), n), lambda i: F.substr(padded, i, F.lit(3))))
+    return F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3}))"), F.lit(1))
 
 
 def text_trigrams(df: DataFrame, text_col: str, *keep: str) -> DataFrame:

@@ -101,22 +101,36 @@ def token_contexts(df: DataFrame, key: str, text_col: str) -> DataFrame:
         key, "exclamations", "cap_diff", "but_at", "c.*")
 
 
-def _adjusted(v: Column, ctx_caps: Column) -> Column:
-    """Valence after the capital, degree, negation and contrast rules."""
+def adjust_valences(hits: DataFrame, out: str = "__adjusted") -> DataFrame:
+    """Add the valence after the capital, degree, negation and contrast rules.
+
+    Each rule is its own projected column, so every step refers to the previous
+    step by name and the generated code stays linear in the number of rules.
+    """
     cap_diff = F.col("cap_diff")
-    v = v + F.when(_is_caps(F.col("tok")) & cap_diff, _sign(v) * CAPS_BOOST).otherwise(0.0)
-    for k, damp in zip(("p1", "p2", "p3"), DEGREE_DAMPING):
-        p = F.col(k)
+    v = F.col("__valence")
+    df = hits.withColumn("__v0", v + F.when(_is_caps(F.col("tok")) & cap_diff,
+                                            _sign(v) * CAPS_BOOST).otherwise(0.0))
+    prev = "__v0"
+    for n, (k, damp) in enumerate(zip(("p1", "p2", "p3"), DEGREE_DAMPING), start=1):
+        p, pv = F.col(k), F.col(prev)
         step = (F.when(_in(DEGREE_UP, p), DEGREE_STEP)
-                .when(_in(DEGREE_DOWN, p), -DEGREE_STEP).otherwise(0.0))
-        step = step * _sign(v)
-        step = step + F.when((step != 0) & _is_caps(p) & ctx_caps, _sign(v) * CAPS_BOOST).otherwise(0.0)
-        v = v + F.coalesce(step * damp, F.lit(0.0))
-        v = F.when(_negates(p), v * NEGATION_FACTOR).otherwise(v)
-    but_at = F.col("but_at")
-    return (F.when((but_at >= 0) & (F.col("pos") < but_at), v * BEFORE_BUT)
-            .when((but_at >= 0) & (F.col("pos") > but_at), v * AFTER_BUT)
-            .otherwise(v))
+                .when(_in(DEGREE_DOWN, p), -DEGREE_STEP).otherwise(0.0)) * _sign(pv)
+        step = step + F.when((step != 0) & _is_caps(p) & cap_diff, _sign(pv) * CAPS_BOOST).otherwise(0.0)
+        df = df.withColumn(f"__d{n}", pv + F.coalesce(step * damp, F.lit(0.0)))
+        dv = F.col(f"__d{n}")
+        df = df.withColumn(f"__v{n}", F.when(_negates(p), dv * NEGATION_FACTOR).otherwise(dv))
+        prev = f"__v{n}"
+    pv, but_at = F.col(prev), F.col("but_at")
+    df = df.withColumn(out, F.when((but_at >= 0) & (F.col("pos") < but_at), pv * BEFORE_BUT)
+                       .when((but_at >= 0) & (F.col("pos") > but_at), pv * AFTER_BUT)
+                       .otherwise(pv))
+    return df.drop("__v0", "__d1", "__v1", "__d2", "__v2", "__d3", "__v3")
+
+
+def scaled_valence(c: Column) -> Column:
+    """A valence as a scaled integer, so sums are exact and order-independent."""
+    return F.round(c * SCALE).cast("bigint")
 
 
 def lexicon_table(lexicon: DataFrame, rows: int | None = None) -> DataFrame:
@@ -129,9 +143,8 @@ def lexicon_table(lexicon: DataFrame, rows: int | None = None) -> DataFrame:
 def sentiment_sums(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Per key with at least one lexicon word: the scaled sum and the exclamation count."""
     ctx = token_contexts(df, key, text_col)
-    hits = ctx.join(lexicon, F.lower(F.col("tok")) == F.col("__word"))
-    scaled = F.round(_adjusted(F.col("__valence"), F.col("cap_diff")) * SCALE).cast("bigint")
-    return hits.groupBy(key).agg(F.sum(scaled).alias("__sum"),
+    hits = adjust_valences(ctx.join(lexicon, F.lower(F.col("tok")) == F.col("__word")))
+    return hits.groupBy(key).agg(F.sum(scaled_valence(F.col("__adjusted"))).alias("__sum"),
                                  F.max("exclamations").alias("__excl"))
 
 

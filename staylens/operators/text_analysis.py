@@ -19,14 +19,6 @@ from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 
 
-def _elements(text_col: str):
-    trigrams = lg.trigram_array(prepare_for_detection(F.col(text_col)))
-    return F.transform(trigrams, lambda t: F.struct(
-        t.alias("trigram"), F.lit(None).cast("string").alias("tok"),
-        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("p1"),
-        F.lit(None).cast("string").alias("p2"), F.lit(None).cast("string").alias("p3")))
-
-
 def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel,
                  lexicon: DataFrame, min_chars: int = 3) -> DataFrame:
     """The input rows with a non-null key, plus results (lang, score), detected_lang,
@@ -39,23 +31,27 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
     short = is_too_short(F.col(text_col), min_chars)
     work = keyed.where(~short).select(key, text_col)
 
-    toks = st.tokens(F.col(text_col))
-    staged = work.select(
+    prepared = work.select(key, text_col, st.tokens(F.col(text_col)).alias("__toks"))
+    staged = prepared.select(
         key,
         F.least(F.length(F.col(text_col))
                 - F.length(F.replace(F.col(text_col), F.lit("!"), F.lit(""))),
                 F.lit(st.MAX_EXCLAMATIONS)).alias("exclamations"),
-        toks.alias("__toks"), _elements(text_col).alias("__tris"))
+        (F.exists("__toks", st._is_caps) & ~F.forall("__toks", st._is_caps)).alias("cap_diff"),
+        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
+        "__toks",
+        lg.trigram_array(prepare_for_detection(F.col(text_col))).alias("__tris"))
+    none = F.lit(None).cast("string")
+    trigram_elems = F.transform("__tris", lambda t: F.struct(
+        t.alias("trigram"), none.alias("tok"), F.lit(None).cast("int").alias("pos"),
+        none.alias("p1"), none.alias("p2"), none.alias("p3")))
     token_elems = F.transform("__toks", lambda t, i: F.struct(
-        F.lit(None).cast("string").alias("trigram"), t.alias("tok"), i.alias("pos"),
+        none.alias("trigram"), t.alias("tok"), i.alias("pos"),
         F.get(F.col("__toks"), i - 1).alias("p1"), F.get(F.col("__toks"), i - 2).alias("p2"),
         F.get(F.col("__toks"), i - 3).alias("p3")))
     exploded = staged.select(
-        key, "exclamations",
-        (F.exists("__toks", st._is_caps) & ~F.forall("__toks", st._is_caps)).alias("cap_diff"),
-        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
-        F.explode(F.concat(F.coalesce(F.col("__tris"), F.array().cast(staged.schema["__tris"].dataType)),
-                           token_elems)).alias("e"),
+        key, "exclamations", "cap_diff", "but_at",
+        F.explode(F.concat(trigram_elems, token_elems)).alias("e"),
     ).select(key, "exclamations", "cap_diff", "but_at", "e.*")
 
     weights = model.weights.withColumn("__known", F.lit(1))
@@ -64,7 +60,8 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
     joined = (exploded.join(weights, "trigram", "left")
               .join(lex, F.lower(F.col("tok")) == F.col("__word"), "left")
               .where(F.col("__known").isNotNull() | F.col("__valence").isNotNull()))
-    scaled = F.round(st._adjusted(F.col("__valence"), F.col("cap_diff")) * st.SCALE).cast("bigint")
+    joined = st.adjust_valences(joined)
+    scaled = st.scaled_valence(F.col("__adjusted"))
     wcols = [lg._col_name(lang) for lang in model.languages]
     sums = joined.groupBy(key).agg(
         F.count("__known").alias("known_trigrams"),
