@@ -6,12 +6,12 @@ sums per text; the language with the highest score wins, ties going to the
 smaller code. Scores are sums of scaled integers, so they do not depend on row
 order or partitioning and the detector is deterministic.
 
-Model: add-one smoothed naive Bayes. For language L with N_L trigram
-occurrences and V_L distinct trigrams, a trigram seen c times scores
-ln((c + 1) / (N_L + V_L)) and an unseen one ln(1 / (N_L + V_L)). A text's score
-is therefore the sum over its known trigrams of ln(c_L + 1) (0 when L lacks the
-trigram), plus (known trigrams) x ln(1 / (N_L + V_L)), plus the prior
-ln(docs_L / docs). Only trigrams known to some language count; a text with none
+Model: add-one smoothed naive Bayes over the shared vocabulary. With N_L trigram
+occurrences in language L and V distinct trigrams over all languages, a trigram
+seen c times scores ln((c + 1) / (N_L + V)) and an unseen one ln(1 / (N_L + V)).
+A text's score is therefore the sum over its known trigrams of ln(c_L + 1) (0
+when L lacks the trigram), plus (known trigrams) x ln(1 / (N_L + V)), plus the
+prior ln(docs_L / docs). Only trigrams known to some language count; a text with none
 is 'unknown'.
 """
 
@@ -100,9 +100,7 @@ def build_language_model(samples: DataFrame, id_col: str = "sample_id",
     profiles = train_language_profiles(samples, id_col, lang_col, text_col)
     docs = samples.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(
         F.count(F.lit(1)).alias("docs"))
-    stats = (profiles.groupBy("lang")
-             .agg(F.sum("occurrences").alias("n"), F.count(F.lit(1)).alias("v"))
-             .join(docs, "lang"))
+    stats = profiles.groupBy("lang").agg(F.sum("occurrences").alias("n")).join(docs, "lang")
     rows = stats.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages in the training rows")
@@ -110,7 +108,6 @@ def build_language_model(samples: DataFrame, id_col: str = "sample_id",
         raise ValueError("no labelled training rows")
     total_docs = sum(r["docs"] for r in rows)
     languages = tuple(r["lang"] for r in rows)
-    unseen = {r["lang"]: round(SCALE * math.log(1.0 / (r["n"] + r["v"]))) for r in rows}
     prior = {r["lang"]: round(SCALE * math.log(r["docs"] / total_docs)) for r in rows}
 
     wide = profiles.groupBy("trigram").pivot("lang", list(languages)).agg(F.max("occurrences"))
@@ -118,7 +115,9 @@ def build_language_model(samples: DataFrame, id_col: str = "sample_id",
         F.coalesce(F.round(F.log(F.col(f"`{lang}`") + 1) * SCALE).cast("bigint"), F.lit(0))
         .cast("bigint").alias(_col_name(lang)) for lang in languages])
     weights = weights.checkpoint(eager=True)
-    return LanguageModel(weights, languages, unseen, prior, weights.count())
+    vocabulary = weights.count()
+    unseen = {r["lang"]: round(SCALE * math.log(1.0 / (r["n"] + vocabulary))) for r in rows}
+    return LanguageModel(weights, languages, unseen, prior, vocabulary)
 
 
 def language_scores(df: DataFrame, key: str, text_col: str, model: LanguageModel) -> DataFrame:

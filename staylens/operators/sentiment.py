@@ -154,7 +154,7 @@ def compound(scaled_sum: Column, exclamations: Column) -> Column:
     emph = exclamations * EXCLAMATION_STEP
     s = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
     c = s / F.sqrt(s * s + NORMALIZE_ALPHA)
-    return F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)), 4)
+    return F.round(F.when(c > 1.0, 1.0).when(c < -1.0, -1.0).otherwise(c), 4)
 
 
 def score_sentiment(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:

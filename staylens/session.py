@@ -22,10 +22,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """A local session for trying the jobs on one machine (the UI stays off)."""
+                  checkpoint_dir: str | None = None, memory: str = "8g") -> SparkSession:
+    """A local session for trying the jobs on one machine (the UI stays off).
+
+    In local mode the driver JVM runs every task, so ``memory`` is its heap.
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName("staylens")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
