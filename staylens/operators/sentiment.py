@@ -81,23 +81,27 @@ def _sign(v: Column) -> Column:
 
 
 def token_contexts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """One row per token with its position, three preceding tokens and text-level facts."""
+    """One row per token with its position, three preceding tokens and text-level facts.
+
+    The token array is computed once in the generator's input; the per-token
+    structs refer to it by name, so building them is linear in the tokens.
+    """
     toks = tokens(F.col(text_col))
     with_toks = df.select(
         key, toks.alias("__toks"),
         F.least(F.length(F.col(text_col)) - F.length(F.replace(F.col(text_col), F.lit("!"), F.lit(""))),
                 F.lit(MAX_EXCLAMATIONS)).alias("exclamations"))
     facts = with_toks.select(
-        key, "exclamations",
+        key, "exclamations", "__toks",
         (F.exists("__toks", _is_caps) & ~F.forall("__toks", _is_caps)).alias("cap_diff"),
-        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
-        F.transform("__toks", lambda t, i: F.struct(
-            i.alias("pos"), t.alias("tok"),
-            F.get(F.col("__toks"), i - 1).alias("p1"),
-            F.get(F.col("__toks"), i - 2).alias("p2"),
-            F.get(F.col("__toks"), i - 3).alias("p3"))).alias("__ctx"))
+        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"))
+    ctx = F.transform("__toks", lambda t, i: F.struct(
+        i.alias("pos"), t.alias("tok"),
+        F.get(F.col("__toks"), i - 1).alias("p1"),
+        F.get(F.col("__toks"), i - 2).alias("p2"),
+        F.get(F.col("__toks"), i - 3).alias("p3")))
     return facts.select(key, "exclamations", "cap_diff", "but_at",
-                        F.explode("__ctx").alias("c")).select(
+                        F.explode(ctx).alias("c")).select(
         key, "exclamations", "cap_diff", "but_at", "c.*")
 
 

@@ -77,9 +77,15 @@ def classify_listing_licences(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reviews
 
 def cleaned_reviews(raw: DataFrame) -> DataFrame:
-    """Raw review rows with missing tokens as NULL and the cleaned comment added."""
+    """Raw review rows with missing tokens as NULL and the cleaned comment added.
+
+    The cleaned text comes out of a one-element generator rather than a plain
+    projection: filters on it then stay above the generator, so the regex chain
+    runs once per row instead of once per predicate that uses it.
+    """
     df = vx.nullify_tokens(raw)
-    return df.withColumn("processed_comments", tx.clean_comment(F.col("comments")))
+    return df.select("*", F.explode(F.array(tx.clean_comment(F.col("comments"))))
+                     .alias("processed_comments"))
 
 
 def usable_reviews(raw: DataFrame, single_line_only: bool = False) -> DataFrame:

@@ -56,3 +56,19 @@ def test_analysis_labels_follow_language_and_score(spark, small_dir):
     assert out.where(F.abs("sentiment_score") > 1).count() == 0
     labels = {r[0] for r in out.select("sentiment_label").distinct().collect()}
     assert {"Positive", "Non-English"} <= labels
+
+
+def test_user_text_function(spark):
+    from staylens.operators.udf import apply_text_udf, register_text_udf
+
+    def factory():
+        def fn(text):
+            return {"lang": "xx" if text else "unknown", "score": float(len(text or ""))}
+        return fn
+
+    df = spark.createDataFrame([(1, "abc"), (2, None)], "k long, t string")
+    got = {r.k: (r.results.lang, r.results.score) for r in apply_text_udf(df, "t", factory).collect()}
+    assert got == {1: ("xx", 3.0), 2: ("unknown", 0.0)}
+    register_text_udf(spark, "text_len_record", factory)
+    df.createOrReplaceTempView("texts")
+    assert spark.sql("SELECT text_len_record(t).score AS s FROM texts WHERE k = 1").first().s == 3.0
