@@ -32,10 +32,20 @@ def anti_join_new(source: DataFrame, target_keys: DataFrame, key: str,
     broadcast) left anti join. ``null_aware=True`` keeps SQL ``NOT IN``
     semantics: any NULL in the target yields no rows, and a NULL source key
     passes only while the target is empty.
+
+    The ``NOT IN`` form is written as the same left anti join plus two scalar
+    subqueries over the target (does it hold a NULL, is it empty) rather than
+    Spark's null-aware anti join, which can only be planned as a broadcast and
+    would not hold a large target.
     """
     target = target_keys.select(F.col(key).alias("__target_key"))
-    if null_aware:
-        return source.where(~F.col(key).isin(target.select("__target_key")))
     kept = target.where(F.col("__target_key").isNotNull())
-    return (source.where(F.col(key).isNotNull())
-            .join(kept, source[key] == kept["__target_key"], "left_anti"))
+    if not null_aware:
+        return (source.where(F.col(key).isNotNull())
+                .join(kept, source[key] == kept["__target_key"], "left_anti"))
+    facts = target.agg(F.count(F.lit(1)).alias("rows"),
+                       F.count("__target_key").alias("keys"))
+    has_null = facts.select(F.col("rows") > F.col("keys")).scalar()
+    is_empty = facts.select(F.col("rows") == 0).scalar()
+    unmatched = source.join(kept, source[key] == kept["__target_key"], "left_anti")
+    return unmatched.where(~has_null & (is_empty | F.col(key).isNotNull()))
