@@ -353,7 +353,8 @@ def registrations_by_ward(registry: DataFrame, listings: DataFrame) -> DataFrame
 
 def registrations_without_listing(registry: DataFrame, listings: DataFrame) -> DataFrame:
     reg = registry.where(F.col("registration_number").isNotNull())
-    claimed = listings.select(F.col("str_license").alias("registration_number"))
+    claimed = (listings.where(F.col("str_license").isNotNull())
+               .select(F.col("str_license").alias("registration_number")))
     return (reg.join(claimed, "registration_number", "left_anti")
             .select("_id", "registration_number", "ward_number", "ward_name"))
 

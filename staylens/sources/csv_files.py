@@ -126,6 +126,16 @@ def scan_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).option("mode", mode).csv(path)
 
 
+def scan_csv_gzip(spark: SparkSession, path: str) -> DataFrame:
+    """A gzip snapshot file: ragged records are kept, padded with NULL or cut."""
+    return scan_csv(spark, path, strict=False)
+
+
+def scan_csv_strict(spark: SparkSession, path: str) -> DataFrame:
+    """A plain snapshot file: records with a wrong field count are dropped."""
+    return scan_csv(spark, path, strict=True)
+
+
 def scan_snapshot(spark: SparkSession, root: str, city: str, dataset: str,
                   day: date | str, strict: bool | None = None) -> DataFrame:
     """The records of one dataset of one day's snapshot, as text; other days are never listed."""
