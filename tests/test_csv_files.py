@@ -45,6 +45,7 @@ def test_missing_day_fails_and_keeps_table(spark):
 def test_ragged_rows(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = ",".join(REVIEWS_BRONZE.fieldNames())
+    # Made-up records: one complete, one short, one long.
     lines = [header, "1,2,2024-01-01,3,Ann,fine", "4,5,2024-01-02", "6,7,2024-01-03,8,Bo,ok,extra"]
     with open(os.path.join(root, "plain.csv"), "w") as f:
         f.write("\n".join(lines) + "\n")
@@ -63,6 +64,7 @@ def test_ragged_rows(spark):
 def test_header_binding_and_conversion(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(root, "reg.csv")
+    # A made-up registry file with a reordered, mixed-case header and an extra column.
     with open(path, "w") as f:
         f.write("WARD_NAME,Operator_Registration_Number,_ID,EXTRA,ward_number\n")
         f.write('North,"STR-1 ",1,x,3\n')

@@ -22,6 +22,7 @@ def test_appends_only_unseen_ids(spark, small_dir):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     import datetime as dt
     d = dt.date(2024, 1, 1)
+    # Made-up reviews; id 2 comes back edited and must keep its first score.
     first = _reviews(spark, [(1, 1, d, 5, "What a lovely clean flat, great host"),
                              (1, 2, d, 6, "Terrible dirty room and a rude host")])
     second = _reviews(spark, [(1, 2, d, 6, "Edited: actually a lovely, great stay"),

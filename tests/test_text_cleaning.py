@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from staylens.plans import silver
 
-CASES = [  # raw comment, cleaned text (None when the row is dropped)
+# Made-up review comments, with the cleaned text each should give (None when dropped).
+CASES = [
     ("Great<br/>stay \U0001F600 again", "Great stay again"),
     ("très bien", "trs bien"),
     ("1 < 2 and 3 > 2", "1 2"),
