@@ -168,7 +168,7 @@ def evaluate_language_detection(spark: SparkSession, src: str) -> DataFrame:
 
 def detect_review_language(spark: SparkSession, src: str) -> DataFrame:
     return lg.detect_language(clean_reviews(spark, src), "review_id", "processed_comments",
-                              language_model(spark, src))
+                              language_model(spark, src), cleaned=True)
 
 
 def score_review_sentiment(spark: SparkSession, src: str) -> DataFrame:
@@ -180,7 +180,7 @@ def score_review_sentiment(spark: SparkSession, src: str) -> DataFrame:
 
 def analyze_review_text(spark: SparkSession, src: str) -> DataFrame:
     out = analyze_text(clean_reviews(spark, src), "review_id", "processed_comments",
-                       language_model(spark, src), sentiment_lexicon(spark, src))
+                       language_model(spark, src), sentiment_lexicon(spark, src), cleaned=True)
     return out.select("review_id", "detected_lang", "sentiment_score", "sentiment_label")
 
 

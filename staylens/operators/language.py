@@ -45,9 +45,15 @@ def trigram_array(prepared: Column) -> Column:
     return F.regexp_extract_all(padded, F.lit("(?s)(?=(.{3}))"), F.lit(1))
 
 
-def text_trigrams(df: DataFrame, text_col: str, *keep: str) -> DataFrame:
+def detection_text(c: Column, cleaned: bool = False) -> Column:
+    """Text as the profiles see it. Cleaning is idempotent, so text that is already
+    clean (the silver reviews) only needs its ASCII letters lower-cased."""
+    return F.lower(c) if cleaned else prepare_for_detection(c)
+
+
+def text_trigrams(df: DataFrame, text_col: str, *keep: str, cleaned: bool = False) -> DataFrame:
     """One row per trigram occurrence of each text, carrying the ``keep`` columns."""
-    tris = trigram_array(prepare_for_detection(F.col(text_col)))
+    tris = trigram_array(detection_text(F.col(text_col), cleaned))
     return df.select(*keep, F.explode(tris).alias("trigram"))
 
 
@@ -120,13 +126,14 @@ def build_language_model(samples: DataFrame, id_col: str = "sample_id",
     return LanguageModel(weights, languages, unseen, prior, vocabulary)
 
 
-def language_scores(df: DataFrame, key: str, text_col: str, model: LanguageModel) -> DataFrame:
+def language_scores(df: DataFrame, key: str, text_col: str, model: LanguageModel,
+                    cleaned: bool = False) -> DataFrame:
     """Per key: the number of known trigrams and the summed weights of each language.
 
     Rows whose text has no known trigram are absent. One aggregation; its partial
     step collapses each text's trigram rows before the shuffle.
     """
-    tris = text_trigrams(df, text_col, key)
+    tris = text_trigrams(df, text_col, key, cleaned=cleaned)
     joined = tris.join(model.weight_table(), "trigram")
     return joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("known_trigrams"),
@@ -144,19 +151,20 @@ def best_language(scores: DataFrame, model: LanguageModel) -> Column:
 
 
 def detect_language(df: DataFrame, key: str, text_col: str, model: LanguageModel,
-                    min_chars: int = 3) -> DataFrame:
+                    min_chars: int = 3, cleaned: bool = False) -> DataFrame:
     """(key, detected_lang) for every row with a non-null key.
 
     Text that is NULL or has fewer than ``min_chars`` non-whitespace characters,
-    or that contains no known trigram, gives 'unknown'. ``key`` must be unique.
+    or that contains no known trigram, gives 'unknown' (such texts have no score
+    row, so the left join leaves them NULL). ``key`` must be unique; ``cleaned``
+    says the text is already cleaned as the silver reviews are.
     """
     keyed = df.where(F.col(key).isNotNull()).select(key, text_col)
-    short = is_too_short(F.col(text_col))
-    scores = language_scores(keyed.where(~short), key, text_col, model)
+    scores = language_scores(keyed.where(~is_too_short(F.col(text_col), min_chars)), key, text_col,
+                             model, cleaned)
     best = scores.select(key, best_language(scores, model).alias("__lang"))
     out = keyed.join(best, key, "left")
-    return out.select(key, F.when(short, F.lit(UNKNOWN))
-                      .otherwise(F.coalesce(F.col("__lang"), F.lit(UNKNOWN))).alias("detected_lang"))
+    return out.select(key, F.coalesce(F.col("__lang"), F.lit(UNKNOWN)).alias("detected_lang"))
 
 
 def evaluate_language_detection(samples: DataFrame, model: LanguageModel,

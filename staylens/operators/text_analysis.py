@@ -13,19 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.text import is_too_short, prepare_for_detection
+from staylens.functions.text import is_too_short
 from staylens.functions.values import label_sentiment
 from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 
 
 def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel,
-                 lexicon: DataFrame, min_chars: int = 3) -> DataFrame:
+                 lexicon: DataFrame, min_chars: int = 3, cleaned: bool = False) -> DataFrame:
     """The input rows with a non-null key, plus results (lang, score), detected_lang,
     sentiment_score and sentiment_label.
 
     Text that is NULL or shorter than ``min_chars`` non-whitespace characters is
-    ('unknown', 0.0). ``key`` must be unique among the input rows.
+    ('unknown', 0.0): it has no per-key row, so the left join leaves it NULL.
+    ``key`` must be unique among the input rows; ``cleaned`` says the text is
+    already cleaned as the silver reviews are.
     """
     keyed = df.where(F.col(key).isNotNull())
     short = is_too_short(F.col(text_col), min_chars)
@@ -40,7 +42,7 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
         (F.exists("__toks", st._is_caps) & ~F.forall("__toks", st._is_caps)).alias("cap_diff"),
         (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
         "__toks",
-        lg.trigram_array(prepare_for_detection(F.col(text_col))).alias("__tris"))
+        lg.trigram_array(lg.detection_text(F.col(text_col), cleaned)).alias("__tris"))
     none = F.lit(None).cast("string")
     trigram_elems = F.transform("__tris", lambda t: F.struct(
         t.alias("trigram"), none.alias("tok"), F.lit(None).cast("int").alias("pos"),
@@ -74,9 +76,7 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
         st.compound(F.coalesce(F.col("__sum"), F.lit(0)), F.col("__excl")).alias("__score"))
 
     out = keyed.join(per_key, key, "left")
-    lang = (F.when(short, F.lit(lg.UNKNOWN))
-            .otherwise(F.coalesce(F.col("__lang"), F.lit(lg.UNKNOWN))))
-    out = out.withColumn("detected_lang", lang)
+    out = out.withColumn("detected_lang", F.coalesce(F.col("__lang"), F.lit(lg.UNKNOWN)))
     score = F.when(F.col("detected_lang") == "en",
                    F.coalesce(F.col("__score"), F.lit(0.0))).otherwise(F.lit(0.0))
     out = out.withColumn("sentiment_score", score)

@@ -25,7 +25,7 @@ SENTIMENT_LAYER, SENTIMENT_TABLE = "gold", "reviews_sentiment"
 
 def score_reviews(reviews: DataFrame, model: LanguageModel, lexicon: DataFrame) -> DataFrame:
     """The nine sentiment columns for every clean review with a non-null review_id."""
-    scored = analyze_text(reviews, "review_id", "processed_comments", model, lexicon)
+    scored = analyze_text(reviews, "review_id", "processed_comments", model, lexicon, cleaned=True)
     return scored.select(*SENTIMENT_COLUMNS)
 
 
