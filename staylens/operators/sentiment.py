@@ -80,11 +80,24 @@ def _sign(v: Column) -> Column:
     return F.when(v >= 0, F.lit(1.0)).otherwise(F.lit(-1.0))
 
 
+def shifted(toks: Column, by: int) -> Column:
+    """The tokens moved ``by`` places to the right, NULL-padded: element i is token i - by."""
+    pad = F.array(*[F.lit(None).cast("string")] * by)
+    return F.slice(F.concat(pad, toks), 1, F.greatest(F.size(toks), F.lit(0)))
+
+
+def positions(toks: Column) -> Column:
+    """0-based positions of the tokens (empty for no tokens)."""
+    n = F.size(toks)
+    return F.coalesce(F.when(n > 0, F.sequence(F.lit(0), n - 1)), F.array().cast("array<int>"))
+
+
 def token_contexts(df: DataFrame, key: str, text_col: str) -> DataFrame:
     """One row per token with its position, three preceding tokens and text-level facts.
 
-    The token array is computed once in the generator's input; the per-token
-    structs refer to it by name, so building them is linear in the tokens.
+    The token array is computed once in the generator's input, and the context
+    arrays are shifted copies of it zipped together (code-generated array
+    functions, linear in the tokens).
     """
     toks = tokens(F.col(text_col))
     with_toks = df.select(
@@ -95,11 +108,10 @@ def token_contexts(df: DataFrame, key: str, text_col: str) -> DataFrame:
         key, "exclamations", "__toks",
         (F.exists("__toks", _is_caps) & ~F.forall("__toks", _is_caps)).alias("cap_diff"),
         (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"))
-    ctx = F.transform("__toks", lambda t, i: F.struct(
-        i.alias("pos"), t.alias("tok"),
-        F.get(F.col("__toks"), i - 1).alias("p1"),
-        F.get(F.col("__toks"), i - 2).alias("p2"),
-        F.get(F.col("__toks"), i - 3).alias("p3")))
+    toks_col = F.col("__toks")
+    ctx = F.arrays_zip(positions(toks_col).alias("pos"), toks_col.alias("tok"),
+                       shifted(toks_col, 1).alias("p1"), shifted(toks_col, 2).alias("p2"),
+                       shifted(toks_col, 3).alias("p3"))
     return facts.select(key, "exclamations", "cap_diff", "but_at",
                         F.explode(ctx).alias("c")).select(
         key, "exclamations", "cap_diff", "but_at", "c.*")

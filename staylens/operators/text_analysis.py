@@ -10,7 +10,7 @@ every other language gets exactly 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_too_short
@@ -19,6 +19,22 @@ from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 
 
+def _element_arrays(tris: Column, toks: Column) -> tuple[Column, Column]:
+    """Trigram and token elements of one struct type, built with code-generated
+    array functions (no per-element lambda): token elements carry their position
+    and the three preceding tokens."""
+    none = F.lit(None).cast("string")
+    m, n = F.size(tris), F.size(toks)
+    trigram_elems = F.arrays_zip(
+        tris.alias("trigram"), F.array_repeat(none, m).alias("tok"),
+        F.array_repeat(F.lit(None).cast("int"), m).alias("pos"), F.array_repeat(none, m).alias("p1"),
+        F.array_repeat(none, m).alias("p2"), F.array_repeat(none, m).alias("p3"))
+    token_elems = F.arrays_zip(
+        F.array_repeat(none, n).alias("trigram"), toks.alias("tok"), st.positions(toks).alias("pos"),
+        st.shifted(toks, 1).alias("p1"), st.shifted(toks, 2).alias("p2"), st.shifted(toks, 3).alias("p3"))
+    return trigram_elems, token_elems
+
+
 def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel,
                  lexicon: DataFrame, min_chars: int = 3, cleaned: bool = False) -> DataFrame:
     """The input rows with a non-null key, plus results (lang, score), detected_lang,
@@ -43,14 +59,7 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
         (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
         "__toks",
         lg.trigram_array(lg.detection_text(F.col(text_col), cleaned)).alias("__tris"))
-    none = F.lit(None).cast("string")
-    trigram_elems = F.transform("__tris", lambda t: F.struct(
-        t.alias("trigram"), none.alias("tok"), F.lit(None).cast("int").alias("pos"),
-        none.alias("p1"), none.alias("p2"), none.alias("p3")))
-    token_elems = F.transform("__toks", lambda t, i: F.struct(
-        none.alias("trigram"), t.alias("tok"), i.alias("pos"),
-        F.get(F.col("__toks"), i - 1).alias("p1"), F.get(F.col("__toks"), i - 2).alias("p2"),
-        F.get(F.col("__toks"), i - 3).alias("p3")))
+    trigram_elems, token_elems = _element_arrays(F.col("__tris"), F.col("__toks"))
     exploded = staged.select(
         key, "exclamations", "cap_diff", "but_at",
         F.explode(F.concat(trigram_elems, token_elems)).alias("e"),
