@@ -99,3 +99,22 @@ def test_infer_schema(spark):
     got = [(r.column_name, r.inferred_type, r.non_empty) for r in cf.infer_csv_schema(spark, path).collect()]
     assert got == [("a", "bigint", 2), ("b", "double", 2), ("c", "string", 2), ("d", "string", 2),
                    ("e", "string", 0)]
+
+
+def test_whole_tables_round_trip(spark, odd_dir):
+    from conftest import assert_matches_sql
+    from staylens import jobs
+    from staylens.plans import sqltext
+    from staylens.schemas import LISTINGS_BRONZE
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {"listings": jobs.listings_raw(spark, odd_dir), "reviews": jobs.reviews_raw(spark, odd_dir),
+              "registry": jobs.registry_raw(spark, odd_dir)}
+    landed = {r.dataset: r.row_count for r in cf.land_daily_snapshot(spark, tables, root, "c", "2025-11-11").collect()}
+    assert landed == {k: v.count() for k, v in tables.items()}
+    store = TableStore(spark, root + "/t")
+    for dataset, table, schema in (("listings", "listings_raw", LISTINGS_BRONZE),
+                                   ("reviews", "reviews_raw", REVIEWS_BRONZE),
+                                   ("registry", "str_reg_raw", REGISTRY_BRONZE)):
+        loaded = bronze.load_bronze(spark, root, "c", "2025-11-11", dataset, store)
+        assert_matches_sql(loaded, odd_dir, sqltext.nulled_table(table, schema))
