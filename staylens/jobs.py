@@ -194,6 +194,13 @@ def review_language_mix(spark: SparkSession, src: str) -> DataFrame:
     return reports.language_mix(reviews.join(langs, "review_id"), clean_listings(spark, src))
 
 
+def review_language_by_month(spark: SparkSession, src: str) -> DataFrame:
+    """Detected-language mix of clean reviews per calendar month."""
+    langs = detect_review_language(spark, src)
+    reviews = clean_reviews(spark, src).select("review_id", "review_date")
+    return reports.language_by_month(reviews.join(langs, "review_id"))
+
+
 # ---------------------------------------------------------------- reports
 
 def revenue_by_room_type(spark: SparkSession, src: str) -> DataFrame:

@@ -273,6 +273,16 @@ def language_mix(reviews_with_lang: DataFrame, listings: DataFrame) -> DataFrame
             .withColumn("share", F.col("reviews") / F.col("neighbourhood_reviews")))
 
 
+def language_by_month(reviews_with_lang: DataFrame) -> DataFrame:
+    """Share of clean reviews per detected language in each calendar month of review date."""
+    dated = reviews_with_lang.where(F.col("review_date").isNotNull())
+    agg = dated.groupBy(vx.month_start(F.col("review_date")).alias("month"), "detected_lang").agg(
+        F.count(F.lit(1)).alias("reviews"))
+    per_month = F.sum("reviews").over(Window.partitionBy("month")).cast("bigint")
+    return (agg.withColumn("month_reviews", per_month)
+            .withColumn("share", F.col("reviews") / F.col("month_reviews")))
+
+
 def approx_distinct_reviewers_by_neighbourhood(reviews: DataFrame, listings: DataFrame,
                                                lg_k: int = 16) -> DataFrame:
     """Exact review counts and HLL distinct-reviewer estimates per neighbourhood.

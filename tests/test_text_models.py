@@ -72,3 +72,11 @@ def test_user_text_function(spark):
     register_text_udf(spark, "text_len_record", factory)
     df.createOrReplaceTempView("texts")
     assert spark.sql("SELECT text_len_record(t).score AS s FROM texts WHERE k = 1").first().s == 3.0
+
+
+def test_language_by_month_shares(spark, small_dir):
+    out = jobs.review_language_by_month(spark, small_dir)
+    sums = {r.month: r.s for r in out.groupBy("month").agg(F.sum("share").alias("s")).collect()}
+    assert sums and all(abs(v - 1.0) < 1e-9 for v in sums.values())
+    dated = jobs.clean_reviews(spark, small_dir).where("review_id is not null and review_date is not null").count()
+    assert out.agg(F.sum("reviews")).first()[0] == dated
