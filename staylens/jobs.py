@@ -287,6 +287,10 @@ def shared_licence_numbers(spark: SparkSession, src: str) -> DataFrame:
     return reports.shared_licence_numbers(clean_listings(spark, src), clean_registry(spark, src))
 
 
+def licence_reuse_by_host(spark: SparkSession, src: str) -> DataFrame:
+    return reports.licence_reuse_by_host(clean_listings(spark, src), clean_registry(spark, src))
+
+
 def review_count_reconciliation(spark: SparkSession, src: str) -> DataFrame:
     return reports.review_count_reconciliation(clean_listings(spark, src), clean_reviews(spark, src))
 

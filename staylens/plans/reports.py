@@ -380,6 +380,28 @@ def shared_licence_numbers(listings: DataFrame, registry: DataFrame) -> DataFram
                          vx.match_status(F.col("__reg")).alias("license_status"))
 
 
+def licence_reuse_by_host(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Hosts whose listings carry a licence number that another host also claims.
+
+    Per host: listings with such a shared number, the distinct shared numbers,
+    and how many of those numbers are in the registry. Hosts are counted per
+    number first (one row per number and host), so a number claimed by many
+    listings never fans out.
+    """
+    lic = listings.where(F.col("str_license").isNotNull() & (F.col("str_license") != "")
+                         & F.col("host_id").isNotNull())
+    per_pair = lic.groupBy("str_license", "host_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = (per_pair.groupBy("str_license").agg(F.count(F.lit(1)).alias("hosts"))
+              .where(F.col("hosts") >= 2).select("str_license"))
+    reg = registry.where(F.col("registration_number").isNotNull()).select(
+        F.col("registration_number").alias("str_license"), F.lit(True).alias("__registered"))
+    flagged = per_pair.join(shared, "str_license").join(reg, "str_license", "left")
+    return flagged.groupBy("host_id").agg(
+        F.sum("n").cast("bigint").alias("shared_listings"),
+        F.count(F.lit(1)).alias("shared_numbers"),
+        F.count("__registered").alias("registered_numbers"))
+
+
 # ---------------------------------------------------------------- whole tables
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -592,6 +614,19 @@ SELECT s.str_license, s.listings, s.hosts,
 FROM s LEFT JOIN {_REGISTRY} g ON g.registration_number = s.str_license
 """
 
+LICENCE_REUSE_BY_HOST_SQL = f"""
+WITH l AS (SELECT * FROM {_LISTINGS} WHERE str_license IS NOT NULL AND str_license <> ''
+           AND host_id IS NOT NULL),
+p AS (SELECT str_license, host_id, count(*) AS n FROM l GROUP BY 1, 2),
+s AS (SELECT str_license FROM p GROUP BY 1 HAVING count(*) >= 2),
+g AS (SELECT DISTINCT registration_number FROM {_REGISTRY} WHERE registration_number IS NOT NULL)
+SELECT p.host_id, CAST(sum(p.n) AS BIGINT) AS shared_listings, count(*) AS shared_numbers,
+  count(g.registration_number) AS registered_numbers
+FROM p JOIN s ON p.str_license = s.str_license
+LEFT JOIN g ON g.registration_number = p.str_license
+GROUP BY p.host_id
+"""
+
 PREVIEW_REVIEWS_SQL = """
 SELECT * FROM reviews_raw
 ORDER BY id ASC NULLS LAST, listing_id ASC NULLS LAST, "date" ASC NULLS LAST,

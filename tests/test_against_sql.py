@@ -42,6 +42,7 @@ CASES = [
     (jobs.registrations_without_listing, reports.REGISTRATIONS_WITHOUT_LISTING_SQL),
     (jobs.shared_licence_numbers, reports.SHARED_LICENCE_NUMBERS_SQL),
     (jobs.preview_table_rows, reports.PREVIEW_REVIEWS_SQL),
+    (jobs.licence_reuse_by_host, reports.LICENCE_REUSE_BY_HOST_SQL),
 ]
 
 
