@@ -17,6 +17,7 @@ from staylens.operators import sentiment as st
 from staylens.operators.text_analysis import analyze_text
 from staylens.plans import gold, reports, silver
 from staylens.plans import sentiment as sent
+from staylens.schemas import SENTIMENT_SCHEMA
 from staylens.sources.tables import TableStore, new_run_dir, read_source
 
 
@@ -140,7 +141,7 @@ def refresh_listings_gold(spark: SparkSession, src: str) -> DataFrame:
     reviews = store.replace(clean_reviews(spark, src), "silver", "reviews_silver")
     sent.append_review_sentiment(spark, reviews, store, language_model(spark, src),
                                  sentiment_lexicon(spark, src))
-    scored = store.read(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE)
+    scored = store.read(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE, SENTIMENT_SCHEMA)
     return store.replace(gold.listings_report(listings, registry, scored), "gold", "listings_gold")
 
 

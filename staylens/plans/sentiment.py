@@ -1,11 +1,11 @@
 """Incremental review sentiment: score only reviews the sentiment table lacks.
 
 The sentiment table is append-only. Each run anti-joins the clean reviews
-against the table's review ids, scores the rest, stages them once (so the
-anti join and the scoring run once and the lineage is cut) and appends the
-staged rows. Existing rows are never updated or deleted, so an edited review
-keeps its first score. A run stopped before its append leaves the table
-unchanged, and the rerun appends exactly the missing ids.
+against the table's review ids, scores the rest and writes them once, as a new
+run folder of the table (so the anti join and the scoring run once). Existing
+rows are never updated or deleted, so an edited review keeps its first score.
+A run stopped before its write commits leaves the table unchanged, and the
+rerun appends exactly the missing ids.
 """
 
 from __future__ import annotations
@@ -43,17 +43,14 @@ def append_review_sentiment(spark: SparkSession, reviews: DataFrame, store: Tabl
                             layer: str = SENTIMENT_LAYER, name: str = SENTIMENT_TABLE) -> DataFrame:
     """Score the clean reviews not yet in the sentiment table and append them.
 
-    Returns the rows this run appended (read back from the run's staging folder).
+    Returns the rows this run appended (read back from the run's folder).
     """
     new = reviews.where(F.col("review_id").isNotNull())
     if store.exists(layer, name):
         existing = store.read(layer, name, SENTIMENT_SCHEMA).select("review_id")
         new = unscored_reviews(new, existing)
-    staged_path = store.run_path(layer, name)
-    score_reviews(new, model, lexicon).write.parquet(staged_path)
-    staged = spark.read.schema(SENTIMENT_SCHEMA).parquet(staged_path)
-    store.append(staged, layer, name)
-    return staged
+    run = store.append_run(score_reviews(new, model, lexicon), layer, name)
+    return spark.read.schema(SENTIMENT_SCHEMA).parquet(run)
 
 
 def replay_sentiment_batches(spark: SparkSession, batches: list[DataFrame], store: TableStore,

@@ -56,8 +56,11 @@ class TableStore:
         return path_exists(self.spark, self.path(layer, name))
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(layer, name))
+        """The table's rows; with ``schema``, exactly its columns (run folders add none)."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(layer, name))
+        df = self.spark.read.schema(schema).parquet(self.path(layer, name))
+        return df.select(*schema.fieldNames())
 
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Overwrite the table with ``df`` and return the stored table.
@@ -71,7 +74,13 @@ class TableStore:
         """Append rows, creating the table on first use."""
         df.write.mode("append").parquet(self.path(layer, name))
 
-    def run_path(self, layer: str, name: str) -> str:
-        """A fresh staging folder for one run's rows of a table (kept beside the table)."""
+    def append_run(self, df: DataFrame, layer: str, name: str) -> str:
+        """Append rows as one new run folder ``run=<id>`` inside the table; returns its path.
+
+        The folder only appears when the write job commits, so a run stopped
+        before then leaves the table unchanged, and the rows are written once.
+        """
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{layer}/_runs/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(layer, name)}/run={stamp}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return path
