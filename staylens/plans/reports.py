@@ -33,7 +33,11 @@ def _mean(c: Column) -> Column:
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first k rows in ``order`` with rank 1..k (the ordered limit keeps k rows per task)."""
+    """The first k rows in ``order`` with rank 1..k.
+
+    The ordered limit keeps at most k rows per task before its single merge, so
+    the unpartitioned rank window afterwards only ever sees k rows.
+    """
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
