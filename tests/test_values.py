@@ -68,3 +68,13 @@ def test_revenue_exact_and_unclamped(spark):
     out = df.select(vx.estimate_revenue(F.col("avail"), F.col("price")).alias("r"))
     assert out.schema["r"].dataType.simpleString() == "decimal(31,2)"
     assert [r.r for r in out.collect()] == [Decimal("30000.00"), Decimal("0.00"), None]
+
+
+def test_null_keys_never_match_and_blank_keys_do(spark):
+    listings = spark.createDataFrame([(1, None), (2, ""), (3, "STR-9"), (4, None)],
+                                     "listing_id long, str_license string").withColumn(
+        "license_type", F.lit("x"))
+    registry = spark.createDataFrame([(10, None, 1), (11, "", 2), (12, "STR-9", 3)],
+                                     "_id long, registration_number string, ward_number long")
+    got = {r.listing_id: (r.license_status, r.reg_id) for r in gold.licence_matches(listings, registry).collect()}
+    assert got == {1: ("Inactive", None), 2: ("Active", 11), 3: ("Active", 12), 4: ("Inactive", None)}
