@@ -42,3 +42,26 @@ def test_report_laws(spark, small_dir):
                    .groupBy("listing_id").agg(F.count("*").alias("n")).collect()}
     for r in report.select("listing_id", "total_reviews").collect():
         assert r.total_reviews == per_listing.get(r.listing_id, 0)
+
+
+KEYS = st.lists(st.one_of(st.none(), st.integers(0, 6)), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(source=KEYS, target=KEYS)
+def test_new_key_difference_matches_brute_force(spark, source, target):
+    from staylens.operators.joins import anti_join_new
+    src = spark.createDataFrame([(k,) for k in source], "k int")
+    tgt = spark.createDataFrame([(k,) for k in target], "k int")
+    ignore_nulls = sorted(k for k in source if k is not None and k not in set(target) - {None})
+    if None in target:
+        not_in = []
+    elif not target:
+        not_in = list(source)
+    else:
+        not_in = [k for k in source if k is not None and k not in set(target)]
+    got_default = sorted(r.k for r in anti_join_new(src, tgt, "k").collect())
+    got_not_in = sorted((r.k for r in anti_join_new(src, tgt, "k", null_aware=True).collect()),
+                        key=lambda x: (x is None, x or 0))
+    assert got_default == ignore_nulls
+    assert got_not_in == sorted(not_in, key=lambda x: (x is None, x or 0))
