@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 from staylens.operators.text_analysis import analyze_text
