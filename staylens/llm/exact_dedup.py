@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from staylens.llm.staging import ensure_checkpoint_dir, stage, unused_name
+from staylens.llm.key_filter import rows_with_keys, rows_without_keys
+from staylens.llm.staging import cut, ensure_checkpoint_dir, stage, unused_name
 from staylens.sources.tables import read_source
 
 # Keys that a bucket of the index may hold before it is split.
@@ -48,7 +49,7 @@ def assign_buckets(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame
                     .select("depth", "bucket", F.lit(1).alias("split")))
         if overfull.isEmpty():
             break
-        keys = (keys.join(overfull, ["depth", "bucket"], "left")
+        keys = cut(keys.join(overfull, ["depth", "bucket"], "left")
                 .withColumn("depth", F.col("depth") + F.coalesce("split", F.lit(0))).drop("split")
                 .withColumn("bucket", _bucket("depth")))
         depth += 1
@@ -71,13 +72,11 @@ def build_index(docs: DataFrame, hash_function: HashFunction = F.xxhash64,
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
-def _split_by_key(docs: DataFrame, index: DataFrame,
-                  hash_function: HashFunction) -> tuple[DataFrame, DataFrame, str]:
-    """Rows whose key is theirs alone, rows that share one, and the key column's name."""
+def _with_key(docs: DataFrame, hash_function: HashFunction, bucket_keys: int) -> tuple[DataFrame, DataFrame, str]:
+    """``docs`` with their text keys, the keys that several texts share, and the key column's name."""
     key = unused_name(docs, "text_key")
-    keyed = docs.withColumn(key, hash_function(_text(docs)).cast("long"))
-    shared = index.where("texts > 1").select(F.col("key").alias(key))
-    return keyed.join(shared, key, "left_anti"), keyed.join(shared, key), key
+    shared = build_index(docs, hash_function, bucket_keys).where("texts > 1").select(F.col("key").alias(key))
+    return docs.withColumn(key, hash_function(_text(docs)).cast("long")), shared, key
 
 
 def text_classes(docs: DataFrame, hash_function: HashFunction = F.xxhash64,
@@ -88,16 +87,13 @@ def text_classes(docs: DataFrame, hash_function: HashFunction = F.xxhash64,
     hashes stay apart. A NULL text equals an empty one. Only ``doc_id`` and ``text``
     are read; repeated rows each get a row, and an empty table gives none.
     """
-    docs = docs.select("doc_id", _text(docs).alias("text"))
-    index = build_index(docs, hash_function, bucket_keys)
-    single, shared, key = _split_by_key(docs, index, hash_function)
-    shared = stage(shared, "shared-keys")
-    chains = shared.groupBy(key, "text").agg(F.max("doc_id").alias("keep_id"),
-                                             F.count("*").alias("group_size"))
-    digest = F.sha2("text", 256).alias("text_sha256")
-    alone = single.select("doc_id", F.col("doc_id").alias("keep_id"),
-                          F.lit(1).cast("long").alias("group_size"), digest)
-    copies = shared.join(chains, [key, "text"]).select("doc_id", "keep_id", "group_size", digest)
+    keyed, shared, key = _with_key(docs.select("doc_id", _text(docs).alias("text")), hash_function, bucket_keys)
+    keyed = keyed.withColumn("text_sha256", F.sha2("text", 256))
+    alone = rows_without_keys(keyed.drop("text"), shared, key).select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+    chained = stage(rows_with_keys(keyed, shared, key), "shared-keys")
+    texts = chained.groupBy(key, "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    copies = chained.join(texts, [key, "text"]).select("doc_id", "keep_id", "group_size", "text_sha256")
     return alone.unionByName(copies).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
@@ -106,12 +102,12 @@ def text_classes(docs: DataFrame, hash_function: HashFunction = F.xxhash64,
 def keep_one_copy(docs: DataFrame, hash_function: HashFunction = F.xxhash64,
                   bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """``docs`` with one row per distinct text, that with the largest ``doc_id``; all columns."""
-    index = build_index(docs, hash_function, bucket_keys)
-    single, shared, key = _split_by_key(docs, index, hash_function)
-    rank = unused_name(shared, "copy_rank")
-    newest = Window.partitionBy(key, _text(shared)).orderBy(F.col("doc_id").desc_nulls_last())
-    first = shared.withColumn(rank, F.row_number().over(newest)).where(F.col(rank) == 1)
-    return single.select(docs.columns).unionByName(first.select(docs.columns))
+    keyed, shared, key = _with_key(docs, hash_function, bucket_keys)
+    chained = rows_with_keys(keyed, shared, key)
+    rank = unused_name(chained, "copy_rank")
+    newest = Window.partitionBy(key, _text(chained)).orderBy(F.col("doc_id").desc_nulls_last())
+    first = chained.withColumn(rank, F.row_number().over(newest)).where(F.col(rank) == 1)
+    return rows_without_keys(keyed, shared, key).select(docs.columns).unionByName(first.select(docs.columns))
 
 
 def find_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
+from staylens.llm.key_filter import rows_with_keys, rows_without_keys
 from staylens.llm.shingles import SIGNATURE_HASHES, shingle_set, signature
 from staylens.llm.staging import stage
 from staylens.sources.tables import read_source
@@ -201,8 +202,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": batch["node"], "shingles": [x.tobytes() for x in sets],
                                 "signature": [signature(x).tobytes() for x in sets]})
 
-    details = stage(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(involved, "node")
-                    .mapInPandas(full_sets, "node long, shingles binary, signature binary"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    details = stage(rows_with_keys(texts, involved, "node").mapInPandas(
+        full_sets, "node long, shingles binary, signature binary"), "shingle-sets")
     stars = members.where("node <> center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
     links = stage(_confirm(stars, details, details), "center-links")
     within = stage(_link_within_buckets(members, connected_components(links), details), "bucket-links")
@@ -222,5 +224,5 @@ def link_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without the near copies: the least document of each group stays, all columns."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stage(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "near-copies")
+    return rows_without_keys(docs, dropped, "doc_id").select(docs.columns)
