@@ -18,6 +18,9 @@ MOST_EPOCHS = 3
 # Documents of one source that are put in order together.
 SLOT_DOCUMENTS = 20_000
 
+# Parts into which the rows of one source are dealt where they meet the plan.
+SOURCE_PARTS = 64
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,6 +71,19 @@ def sampling_key(seed: int = 17) -> Column:
     return -F.log(uniform) / quality_weight(F.col("text"))
 
 
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join rows, by ``source`` and ``key``, with their source's line of the plan in a column ``plan``.
+
+    The plan is repeated for each part of a source, so that no task gets all rows of a large one.
+    """
+    part = F.pmod(F.xxhash64("key"), F.lit(SOURCE_PARTS))
+    lines = plan.select(F.col("source").alias("plan_source"), F.struct(*plan.columns).alias("plan"),
+                        F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))).alias("plan_part"))
+    return (rows.withColumn("part_of_source", part)
+            .join(lines, F.expr("source <=> plan_source AND part_of_source = plan_part"))
+            .drop("part_of_source", "plan_part", "plan_source"))
+
+
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
              most_epochs: float = MOST_EPOCHS, slot_documents: int = SLOT_DOCUMENTS) -> DataFrame:
     """What each source contributes, from its documents' ``size`` and ``key``.
@@ -86,9 +102,9 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
             .select("t.*", F.ceil(F.col("documents") / slot_documents).alias("slots"))
             .withColumn("epochs", epochs)
             .withColumn("budget", words - F.col("epochs") * F.col("source_size")))
-    slot = F.floor((1 - F.exp(-F.col("key"))) * F.col("slots")).cast("long")
-    drawn = (sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND p.budget > 0"))
-             .select("d.source", "d.key", "d.size", "p.budget", slot.alias("slot")))
+    slot = F.floor((1 - F.exp(-F.col("key"))) * F.col("plan.slots")).cast("long")
+    drawn = _with_plan(sized, plan.where("budget > 0")).select("source", "key", "size", "plan.budget",
+                                                               slot.alias("slot"))
     running = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = (drawn.groupBy("source", "budget", "slot").agg(F.sum("size").alias("slot_size"))
                .withColumn("end", F.sum("slot_size").over(running.orderBy("slot")))
@@ -109,8 +125,8 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
 
 def _last_part(size: Column, key: Column) -> Column:
     """Words taken beyond the complete epochs."""
-    return (F.when(key < F.col("cutoff"), size)
-            .when(key == F.col("cutoff"), F.least(size, F.col("part"))).otherwise(F.lit(0)))
+    return (F.when(key < F.col("plan.cutoff"), size)
+            .when(key == F.col("plan.cutoff"), F.least(size, F.col("plan.part"))).otherwise(F.lit(0)))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -127,10 +143,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     """
     sized = _sized(docs)
     plan = plan_mix(sized, weights, most_epochs)
-    taken = F.col("epochs") * F.col("size") + _last_part(F.col("size"), F.col("key"))
-    return (sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
-            .select("doc_id", "d.source", "size", "source_size", "target",
-                    taken.cast("long").alias("taken")))
+    taken = F.col("plan.epochs") * F.col("size") + _last_part(F.col("size"), F.col("key"))
+    return _with_plan(sized, plan).select("doc_id", "source", "size", "plan.source_size", "plan.target",
+                                          taken.cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -141,18 +156,16 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     Texts meet only the plan's row of their source, so they are not shuffled while
     the plan is small.
     """
-    plan = plan_mix(_sized(docs), weights, most_epochs).select(
-        F.col("source").alias("plan_source"), F.struct("epochs", "cutoff", "part").alias("plan"))
-    row, how = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "plan_source <=> row.source"
-    size = word_count(F.col("text"))
-    planned = (docs.select(row, "text", size.alias("size"), sampling_key().alias("key"))
-               .join(plan, F.expr(how)).select("row", "text", "size", "key", "plan.*"))
+    plan = plan_mix(_sized(docs), weights, most_epochs)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    planned = _with_plan(docs.select(row, "source", "text", word_count(F.col("text")).alias("size"),
+                                     sampling_key().alias("key")), plan)
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     last = _last_part(F.col("size"), F.col("key"))
     cut = (F.when(last <= 0, F.array().cast("array<string>"))
            .when(last == F.col("size"), F.array("text"))
            .otherwise(F.array(F.array_join(F.slice(words, F.lit(1), last.cast("int")), ""))))
-    copies = F.concat(F.array_repeat("text", F.col("epochs").cast("int")), cut)
+    copies = F.concat(F.array_repeat("text", F.col("plan.epochs").cast("int")), cut)
     return (planned.select("row", F.explode(copies).alias("taken_text"))
             .select(*[F.col("taken_text").alias(c) if c == "text" else F.col(f"row.`{c}`")
                       for c in docs.columns]))
