@@ -32,7 +32,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """A sampling weight from 0.1 to 1: the less of the text is marks and symbols, the higher."""
     plain = F.length(F.translate(text, "!#$%&*|<>=+~^_@{}[]\\/", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 2 * plain / F.length(text) - 1), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), 2 * F.try_divide(plain, F.length(text)) - 1), F.lit(0.1))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -156,7 +156,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     Texts meet only the plan's row of their source, so they are not shuffled while
     the plan is small.
     """
-    plan = plan_mix(_sized(docs), weights, most_epochs)
+    plan = stage(plan_mix(_sized(docs), weights, most_epochs), "mixing-plan")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     planned = _with_plan(docs.select(row, "source", "text", word_count(F.col("text")).alias("size"),
                                      sampling_key().alias("key")), plan)

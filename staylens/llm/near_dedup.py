@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylens.llm.components import connected_components
 from staylens.llm.key_filter import rows_with_keys, rows_without_keys
 from staylens.llm.shingles import SIGNATURE_HASHES, shingle_set, signature
-from staylens.llm.staging import stage
+from staylens.llm.staging import in_small_batches, stage
 from staylens.sources.tables import read_source
 
 # Texts are linked when 100 * shared shingles >= this * all their shingles.
@@ -89,7 +89,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                     rows.append((doc_id, 0, None, None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "signature"])
 
-    return (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    return (in_small_batches(docs).where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
             .mapInPandas(describe, "doc_id long, n_shingles long, digest binary, signature binary"))
 
 

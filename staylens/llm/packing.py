@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.encoding import default_ranks_path, encoder
+from staylens.llm.staging import in_small_batches
 from staylens.sources.tables import read_source
 
 SEQUENCE_TOKENS = 1024
@@ -80,7 +81,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TOK
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, PIECE_SCHEMA)
+    return in_small_batches(texts).mapInPandas(cut, PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

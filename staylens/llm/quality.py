@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.llm.staging import stage
+from staylens.llm.staging import in_small_batches, stage
 from staylens.sources.tables import read_source
 
 # A document is accepted from this score on; the learned quantile is mapped to it.
@@ -125,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     marks = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
              .where("low = high").select("doc_id", (F.col("low") == 1).alias("good")))
-    features = docs.select("doc_id", text_features("text").alias("features"))
+    features = in_small_batches(docs).select("doc_id", text_features("text").alias("features"))
     marked = stage(features.join(marks, "doc_id"), "quality-features")
     pairs = preference_pairs(marked).select(
         array_to_vector("difference").alias("difference"), "preferred").coalesce(8).persist()

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_ROWS = 1000
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -43,6 +45,18 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark hand ``texts`` to Python at most 1,000 rows at a time.
+
+    Spark's default of 10,000 rows can be gigabytes of long texts. The setting stays with the
+    session, as plans read it when they run.
+    """
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", texts.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_ROWS:
+        conf.set(setting, str(BATCH_ROWS))
+    return texts
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A column name starting with ``stem`` that ``df`` does not have."""
     taken = {c.lower() for c in df.columns}

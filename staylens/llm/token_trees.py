@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.encoding import Encoder, encoder
+from staylens.llm.staging import in_small_batches
 
 # Characters in a leaf of the tree, about.
 LEAF_CHARACTERS = 400
@@ -117,7 +118,7 @@ def build_trees(docs: DataFrame, ranks_path: str) -> DataFrame:
             yield batch
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "tree")
-    return docs.drop("tree").mapInPandas(build, f"{fields}, tree {TREE_TYPE}")
+    return in_small_batches(docs).drop("tree").mapInPandas(build, f"{fields}, tree {TREE_TYPE}")
 
 
 def apply_edits(trees: DataFrame, ranks_path: str) -> DataFrame:
