@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_null_key(df: DataFrame, key: str, out: str = "__join_key") -> DataFrame:
+def spread_null_key(df: DataFrame, key: str, spread_by: str, out: str = "__join_key") -> DataFrame:
     """Add a join key equal to ``key``, with NULLs replaced by distinct values that match nothing.
 
     NULL never matches in an equality join, but a shuffled join still hashes all
     NULL keys to one partition; when a third of the rows have no key, that one
     task does a third of the work. The replacement starts with U+0000, which no
-    normalised key contains, and carries a hash of the row so the rows spread.
+    normalised key contains, and carries a hash of the ``spread_by`` column so the rows spread.
     """
-    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("string"))
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(spread_by).cast("string"))
     return df.withColumn(out, F.coalesce(F.col(key).cast("string"), spread))
 
 
 def join_registry(listings: DataFrame, registry: DataFrame,
                   listing_key: str = "str_license",
-                  registry_key: str = "registration_number") -> DataFrame:
+                  registry_key: str = "registration_number",
+                  spread_by: str = "listing_id") -> DataFrame:
     """Left outer join of each listing's normalised licence to the registry number.
 
     The registry side has one row per number, so listings never multiply; NULL
@@ -28,7 +29,7 @@ def join_registry(listings: DataFrame, registry: DataFrame,
     strategy from runtime sizes (AQE turns it into a broadcast join while the
     registry stays under the threshold, and splits skewed partitions otherwise).
     """
-    left = spread_null_key(listings, listing_key)
+    left = spread_null_key(listings, listing_key, spread_by)
     right = registry.where(F.col(registry_key).isNotNull())
     return left.join(right, left["__join_key"] == right[registry_key], "left").drop("__join_key")
 

@@ -31,8 +31,6 @@ UNKNOWN = "unknown"
 # one row per distinct trigram of cleaned ASCII text, so it is bounded by the
 # alphabet, not by the data; beyond the bound the join is shuffled instead.
 MAX_BROADCAST_ROWS = 2_000_000
-# Upper bound on the number of languages whose constants are held by the driver.
-MAX_LANGUAGES = 500
 
 
 def trigram_array(prepared: Column) -> Column:
@@ -107,9 +105,7 @@ def build_language_model(samples: DataFrame, id_col: str = "sample_id",
     docs = samples.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(
         F.count(F.lit(1)).alias("docs"))
     stats = profiles.groupBy("lang").agg(F.sum("occurrences").alias("n")).join(docs, "lang")
-    rows = stats.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in the training rows")
+    rows = stats.orderBy("lang").collect()
     if not rows:
         raise ValueError("no labelled training rows")
     total_docs = sum(r["docs"] for r in rows)

@@ -135,7 +135,8 @@ def adjust_valences(hits: DataFrame, out: str = "__adjusted") -> DataFrame:
         step = step + F.when((step != 0) & _is_caps(p) & cap_diff, _sign(pv) * CAPS_BOOST).otherwise(0.0)
         df = df.withColumn(f"__d{n}", pv + F.coalesce(step * damp, F.lit(0.0)))
         dv = F.col(f"__d{n}")
-        df = df.withColumn(f"__v{n}", F.when(_negates(p), dv * NEGATION_FACTOR).otherwise(dv))
+        turns = _negates(p) & ~((dv < 0) & F.array_contains("__negative_negations", F.lower(p)))
+        df = df.withColumn(f"__v{n}", F.when(turns, dv * NEGATION_FACTOR).otherwise(dv))
         prev = f"__v{n}"
     pv, but_at = F.col(prev), F.col("but_at")
     df = df.withColumn(out, F.when((but_at >= 0) & (F.col("pos") < but_at), pv * BEFORE_BUT)
@@ -150,8 +151,15 @@ def scaled_valence(c: Column) -> Column:
 
 
 def lexicon_table(lexicon: DataFrame, rows: int | None = None) -> DataFrame:
-    """(word, valence) with lower-case words, broadcast when within the row bound."""
-    lex = lexicon.select(F.lower(F.col("token")).alias("__word"), F.col("valence").alias("__valence"))
+    """(word, valence) with lower-case words, broadcast when within the row bound.
+
+    Each row also names the negation words that the lexicon itself rates negative: they
+    don't turn a negative word positive ("never dirty" is no praise).
+    """
+    negations = [r[0] for r in lexicon.where(F.lower("token").isin(*NEGATIONS) & (F.col("valence") < 0))
+                 .select(F.lower("token")).distinct().collect()]
+    lex = lexicon.select(F.lower(F.col("token")).alias("__word"), F.col("valence").alias("__valence"),
+                         F.array(*map(F.lit, negations)).cast("array<string>").alias("__negative_negations"))
     n = rows if rows is not None else lex.count()
     return F.broadcast(lex) if n <= MAX_LEXICON_ROWS else lex
 

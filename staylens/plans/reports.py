@@ -388,12 +388,12 @@ def licence_reuse_by_host(listings: DataFrame, registry: DataFrame) -> DataFrame
     """Hosts whose listings carry a licence number that another host also claims.
 
     Per host: listings with such a shared number, the distinct shared numbers,
-    and how many of those numbers are in the registry. Hosts are counted per
+    and how many of those numbers are in the registry. Exemptions and approvals are
+    no numbers. Hosts are counted per
     number first (one row per number and host), so a number claimed by many
     listings never fans out.
     """
-    lic = listings.where(F.col("str_license").isNotNull() & (F.col("str_license") != "")
-                         & F.col("host_id").isNotNull())
+    lic = listings.where(F.col("str_license").startswith("STR-") & F.col("host_id").isNotNull())
     per_pair = lic.groupBy("str_license", "host_id").agg(F.count(F.lit(1)).alias("n"))
     shared = (per_pair.groupBy("str_license").agg(F.count(F.lit(1)).alias("hosts"))
               .where(F.col("hosts") >= 2).select("str_license"))
@@ -619,8 +619,7 @@ FROM s LEFT JOIN {_REGISTRY} g ON g.registration_number = s.str_license
 """
 
 LICENCE_REUSE_BY_HOST_SQL = f"""
-WITH l AS (SELECT * FROM {_LISTINGS} WHERE str_license IS NOT NULL AND str_license <> ''
-           AND host_id IS NOT NULL),
+WITH l AS (SELECT * FROM {_LISTINGS} WHERE str_license LIKE 'STR-%' AND host_id IS NOT NULL),
 p AS (SELECT str_license, host_id, count(*) AS n FROM l GROUP BY 1, 2),
 s AS (SELECT str_license FROM p GROUP BY 1 HAVING count(*) >= 2),
 g AS (SELECT DISTINCT registration_number FROM {_REGISTRY} WHERE registration_number IS NOT NULL)

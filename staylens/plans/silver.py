@@ -103,8 +103,7 @@ def latest_review_per_id(raw: DataFrame, single_line_only: bool = False,
         "review_date", vx.parse_date(F.col("date"), strict))
     order = [F.col("review_date").desc_nulls_first(),
              F.col("processed_comments").desc_nulls_last(),
-             *[F.col(c).asc_nulls_last() for c in ("listing_id", "reviewer_id", "reviewer_name",
-                                                   "comments", "date")]]
+             *[F.col(c).asc_nulls_last() for c in ("listing_id", "reviewer_id", "reviewer_name")]]
     kept = keep_latest(df, ["id"], order)
     return kept.select("listing_id", "id", "review_date", "reviewer_id", "reviewer_name",
                        "processed_comments")

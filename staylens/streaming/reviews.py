@@ -43,8 +43,13 @@ def review_sentiment_stream(raw_stream: DataFrame, table_path: str, checkpoint:
         vx.parse_date(F.col("date")).alias("review_date"), "reviewer_id", "processed_comments")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        scored = score_reviews(batch, model, lexicon)
-        scored.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        # Scoring reads the batch twice; both reads must see the same copy of each review.
+        batch = batch.persist()
+        try:
+            scored = score_reviews(batch, model, lexicon)
+            scored.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = (first.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(score))

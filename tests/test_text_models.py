@@ -80,3 +80,13 @@ def test_language_by_month_shares(spark, small_dir):
     assert sums and all(abs(v - 1.0) < 1e-9 for v in sums.values())
     dated = jobs.clean_reviews(spark, small_dir).where("review_id is not null and review_date is not null").count()
     assert out.agg(F.sum("reviews")).first()[0] == dated
+
+
+def test_only_negative_words_score_negative_and_only_positive_ones_positive(spark, small_dir):
+    lexicon = spark.read.parquet(f"{small_dir}/sentiment_lexicon.parquet")
+    words = [(r.token, r.valence) for r in lexicon.where("token rlike '^[a-z]{3,}$'").collect()]
+    pairs = [(f"{a} {b}", x) for a, x in words for b, y in words if x * y > 0]
+    pairs += [("never good", -1.0), ("never awful never rude dirty", -1.0)]
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(pairs)], "id long, text string")
+    scores = {r.id: r.sentiment_score for r in st.score_sentiment(texts, "id", "text", lexicon).collect()}
+    assert [text for i, (text, sign) in enumerate(pairs) if (scores[i] if sign > 0 else -scores[i]) <= 0.05] == []
