@@ -17,7 +17,7 @@ PRE_TOKEN_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
                      r"""|\s+(?!\S)|\s+""")
 
 # Words kept per Python worker; each takes about 200 bytes.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 _SPACE_RUN = re.compile(r" \s")
 
