@@ -5,6 +5,8 @@ Each job takes a SparkSession and the folder holding the Parquet source tables
 ``sentiment_lexicon``), builds the layers it needs from them and returns its
 result as a DataFrame. Jobs that keep state (the sentiment table, landed
 snapshots) write under a fresh folder in the session's checkpoint directory.
+Jobs on review sentiment also take a ``TableStore``: then they append to its
+sentiment table, or report from it without scoring anything again.
 """
 
 from __future__ import annotations
@@ -63,22 +65,32 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, purpose))
 
 
-def scored_reviews_table(spark: SparkSession, src: str) -> DataFrame:
-    """The sentiment table after one append over all clean reviews from an empty start."""
-    store = fresh_store(spark, "sentiment")
+def append_review_sentiment(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    """Score the clean reviews that the store's sentiment table lacks; returns the rows added.
+
+    Without a store the table starts empty, so all reviews are scored.
+    """
+    store = store or fresh_store(spark, "sentiment")
     return sent.append_review_sentiment(spark, clean_reviews(spark, src), store,
                                         language_model(spark, src), sentiment_lexicon(spark, src))
 
 
+def scored_reviews_table(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    """The store's sentiment table as it stands, or all clean reviews scored now."""
+    if store is None:
+        return append_review_sentiment(spark, src)
+    return store.read(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE, SENTIMENT_SCHEMA)
+
+
 def report_without_counts(spark: SparkSession, src: str) -> DataFrame:
     """The listings report's listing, licence and revenue columns (counts are 0)."""
     return gold.listings_report(clean_listings(spark, src), clean_registry(spark, src))
 
 
-def full_report(spark: SparkSession, src: str) -> DataFrame:
-    """The listings report with review counts from one full sentiment run."""
+def full_report(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    """The listings report with review counts from the sentiment table."""
     return gold.listings_report(clean_listings(spark, src), clean_registry(spark, src),
-                                scored_reviews_table(spark, src))
+                                scored_reviews_table(spark, src, store))
 
 
 # ---------------------------------------------------------------- silver
@@ -152,8 +164,8 @@ def estimate_annual_revenue(spark: SparkSession, src: str) -> DataFrame:
     return gold.annual_revenue(clean_listings(spark, src))
 
 
-def review_label_counts(spark: SparkSession, src: str) -> DataFrame:
-    return gold.review_label_counts(scored_reviews_table(spark, src))
+def review_label_counts(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    return gold.review_label_counts(scored_reviews_table(spark, src, store))
 
 
 # ---------------------------------------------------------------- text
@@ -184,10 +196,6 @@ def analyze_review_text(spark: SparkSession, src: str) -> DataFrame:
     return out.select("review_id", "detected_lang", "sentiment_score", "sentiment_label")
 
 
-def append_review_sentiment(spark: SparkSession, src: str) -> DataFrame:
-    return scored_reviews_table(spark, src)
-
-
 def review_language_mix(spark: SparkSession, src: str) -> DataFrame:
     langs = detect_review_language(spark, src)
     reviews = clean_reviews(spark, src).select("review_id", "listing_id")
@@ -227,16 +235,16 @@ def top_unlicensed_earners(spark: SparkSession, src: str) -> DataFrame:
     return reports.top_unlicensed_earners(report_without_counts(spark, src))
 
 
-def most_negative_listings(spark: SparkSession, src: str) -> DataFrame:
-    return reports.most_negative_listings(full_report(spark, src))
+def most_negative_listings(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    return reports.most_negative_listings(full_report(spark, src, store))
 
 
-def sentiment_by_neighbourhood(spark: SparkSession, src: str) -> DataFrame:
-    return reports.sentiment_by_neighbourhood(full_report(spark, src))
+def sentiment_by_neighbourhood(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    return reports.sentiment_by_neighbourhood(full_report(spark, src, store))
 
 
-def sentiment_by_month(spark: SparkSession, src: str) -> DataFrame:
-    return reports.sentiment_by_month(scored_reviews_table(spark, src))
+def sentiment_by_month(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    return reports.sentiment_by_month(scored_reviews_table(spark, src, store))
 
 
 def licence_class_by_scrape_date(spark: SparkSession, src: str) -> DataFrame:

@@ -27,10 +27,10 @@ from staylens.functions.text import is_too_short, prepare_for_detection
 
 SCALE = 1_000_000
 UNKNOWN = "unknown"
-# Upper bound on weight rows that may be broadcast to every task. The table has
-# one row per distinct trigram of cleaned ASCII text, so it is bounded by the
-# alphabet, not by the data; beyond the bound the join is shuffled instead.
-MAX_BROADCAST_ROWS = 2_000_000
+# Upper bound on the weight table that may be broadcast to every task. It has one row
+# per distinct trigram of cleaned ASCII text and 8 bytes per language in each, so it is
+# bounded by the alphabet, not by the data; beyond the bound the join is shuffled instead.
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def trigram_array(prepared: Column) -> Column:
@@ -84,13 +84,18 @@ class LanguageModel:
     prior: dict[str, int]
     weight_rows: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.weight_rows * (40 + 8 * len(self.languages)) <= MAX_BROADCAST_BYTES
+
     def weight_table(self) -> DataFrame:
-        """The weights, marked for broadcast when their row count is within the bound."""
-        return F.broadcast(self.weights) if self.weight_rows <= MAX_BROADCAST_ROWS else self.weights
+        """The weights, marked for broadcast when their size is within the bound."""
+        return F.broadcast(self.weights) if self.fits_broadcast else self.weights
 
 
 def _col_name(lang: str) -> str:
-    return "w_" + "".join(ch if ch.isalnum() else "_" for ch in lang)
+    """A column name of its own for each code: "pt-br" and "pt_br" differ."""
+    return "w_" + "".join(ch if ch.islower() or ch.isdigit() else f"_{ord(ch):x}_" for ch in lang)
 
 
 def build_language_model(samples: DataFrame, id_col: str = "sample_id",

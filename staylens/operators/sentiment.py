@@ -32,7 +32,7 @@ BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
 NORMALIZE_ALPHA = 15.0
 DEGREE_DAMPING = (1.0, 0.95, 0.9)
-MAX_LEXICON_ROWS = 1_000_000
+MAX_LEXICON_BYTES = 64 * 2**20
 
 # Degree words that strengthen the following sentiment word.
 DEGREE_UP = (
@@ -150,18 +150,22 @@ def scaled_valence(c: Column) -> Column:
     return F.round(c * SCALE).cast("bigint")
 
 
-def lexicon_table(lexicon: DataFrame, rows: int | None = None) -> DataFrame:
-    """(word, valence) with lower-case words, broadcast when within the row bound.
+def lexicon_table(lexicon: DataFrame) -> DataFrame:
+    """(word, valence) with lower-case words.
 
     Each row also names the negation words that the lexicon itself rates negative: they
     don't turn a negative word positive ("never dirty" is no praise).
     """
     negations = [r[0] for r in lexicon.where(F.lower("token").isin(*NEGATIONS) & (F.col("valence") < 0))
                  .select(F.lower("token")).distinct().collect()]
-    lex = lexicon.select(F.lower(F.col("token")).alias("__word"), F.col("valence").alias("__valence"),
-                         F.array(*map(F.lit, negations)).cast("array<string>").alias("__negative_negations"))
-    n = rows if rows is not None else lex.count()
-    return F.broadcast(lex) if n <= MAX_LEXICON_ROWS else lex
+    return lexicon.select(F.lower(F.col("token")).alias("__word"), F.col("valence").alias("__valence"),
+                          F.array(*map(F.lit, negations)).cast("array<string>").alias("__negative_negations"))
+
+
+def fits_broadcast(lex: DataFrame) -> bool:
+    """Whether a table of :func:`lexicon_table` is small enough for every task to hold."""
+    size = lex.agg(F.sum(F.coalesce(F.octet_length("__word"), F.lit(0)) + 200)).first()[0]
+    return (size or 0) <= MAX_LEXICON_BYTES
 
 
 def sentiment_sums(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
@@ -184,7 +188,8 @@ def compound(scaled_sum: Column, exclamations: Column) -> Column:
 def score_sentiment(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """(key, sentiment_score) for every row with a non-null key; 0.0 without lexicon words."""
     keyed = df.where(F.col(key).isNotNull()).select(key, text_col)
-    sums = sentiment_sums(keyed, key, text_col, lexicon_table(lexicon))
+    lex = lexicon_table(lexicon)
+    sums = sentiment_sums(keyed, key, text_col, F.broadcast(lex) if fits_broadcast(lex) else lex)
     out = keyed.join(sums, key, "left")
     return out.select(key, F.coalesce(compound(F.col("__sum"), F.col("__excl")), F.lit(0.0))
                       .alias("sentiment_score"))

@@ -2,7 +2,7 @@
 
 Detection and scoring share a single explode: each text becomes one array of
 trigram elements and token elements. Both model tables are joined with left
-outer joins (broadcast while within their bounds), and one aggregation per key
+outer joins while they are small enough to broadcast, and one aggregation per key
 sums the language weights and the sentiment valences together. The per-key
 result is joined back to the input once. Only English texts keep their score;
 every other language gets exactly 0.0.
@@ -66,11 +66,16 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
     ).select(key, "exclamations", "cap_diff", "but_at", "e.*")
 
     weights = model.weights.withColumn("__known", F.lit(1))
-    weights = F.broadcast(weights) if model.weight_rows <= lg.MAX_BROADCAST_ROWS else weights
     lex = st.lexicon_table(lexicon)
-    joined = (exploded.join(weights, "trigram", "left")
-              .join(lex, F.lower(F.col("tok")) == F.col("__word"), "left")
-              .where(F.col("__known").isNotNull() | F.col("__valence").isNotNull()))
+    in_lexicon = F.lower(F.col("tok")) == F.col("__word")
+    if model.fits_broadcast and st.fits_broadcast(lex):
+        joined = (exploded.join(F.broadcast(weights), "trigram", "left")
+                  .join(F.broadcast(lex), in_lexicon, "left")
+                  .where(F.col("__known").isNotNull() | F.col("__valence").isNotNull()))
+    else:
+        # In shuffled joins the elements of the other kind would all meet under a NULL key.
+        joined = (exploded.where("trigram IS NOT NULL").join(weights, "trigram").unionByName(
+            exploded.where("tok IS NOT NULL").join(lex, in_lexicon), allowMissingColumns=True))
     joined = st.adjust_valences(joined)
     scaled = st.scaled_valence(F.col("__adjusted"))
     wcols = [lg._col_name(lang) for lang in model.languages]

@@ -78,9 +78,10 @@ def listings_report(listings: DataFrame, registry: DataFrame,
 
 # ---------------------------------------------------------------- reference SQL
 
+# Without license_type, as the clean listings it reads.
 LICENCE_STATUS_SQL = f"""
 WITH l AS ({CLEAN_LISTINGS_SQL}), r AS ({CLEAN_REGISTRY_SQL})
-SELECT l.listing_id, l.str_license, l.license_type,
+SELECT l.listing_id, l.str_license,
   CASE WHEN r.registration_number IS NOT NULL THEN 'Active' ELSE 'Inactive' END AS license_status,
   r._id AS reg_id, r.ward_number
 FROM l LEFT JOIN r ON l.str_license = r.registration_number

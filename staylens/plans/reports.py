@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -220,11 +219,16 @@ def top_reviewers(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 
 def duplicate_review_ids(raw: DataFrame) -> DataFrame:
+    """Review ids delivered more than once, with their number of copies and of different rows.
+
+    Rows are compared by SHA-256, so no review text is shuffled.
+    """
     df = vx.nullify_tokens(raw)
     d = vx.parse_date(F.col("date"), strict=False)
+    row = F.to_json(F.struct(*REVIEWS_BRONZE.fieldNames()))
     per = df.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("review_id")).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*[F.col(c) for c in REVIEWS_BRONZE.fieldNames()])).alias("versions"),
+        F.count_distinct(F.unhex(F.sha2(row, 256))).alias("versions"),
         F.min(d).alias("first_date"), F.max(d).alias("last_date"))
     return per.where(F.col("copies") >= 2)
 
@@ -304,44 +308,16 @@ def approx_distinct_reviewers_by_neighbourhood(reviews: DataFrame, listings: Dat
                       F.hll_sketch_estimate("sk").cast("bigint").alias("approx_reviewers"))
 
 
-_MG_SCHEMA = T.StructType([T.StructField("reviewer_id", T.LongType()),
-                           T.StructField("weight", T.LongType())])
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Batches are counted exactly, merged into the counters, and when more than
-    ``capacity`` remain every counter is reduced by the (capacity + 1)-th largest
-    value (Agarwal et al. 2012). Each count is then at most n / (capacity + 1)
-    below the truth, n being the rows of the partition.
-    """
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            ids = pdf["reviewer_id"].dropna().astype("int64")
-            if ids.empty:
-                continue
-            counters = counters.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        if len(counters):
-            yield pd.DataFrame({"reviewer_id": counters.index.astype("int64"),
-                                "weight": counters.values.astype("int64")})
-    return run
-
-
-def approx_top_reviewers(reviews: DataFrame, k: int = 20, capacity: int = 4000) -> DataFrame:
+def approx_top_reviewers(reviews: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """The k most active reviewers with estimated counts, in bounded memory per task.
 
-    Each partition keeps ``capacity`` counters; summaries are merged by summing
-    per reviewer, so every estimate is at most N / (capacity + 1) below its true
-    count, N being the rows.
+    Each task keeps a frequent-items sketch of ``tracked`` reviewers. An estimate is off by at
+    most 3.5 / tracked of all rows.
     """
-    summaries = reviews.select("reviewer_id").mapInPandas(_misra_gries(capacity), _MG_SCHEMA)
-    merged = summaries.groupBy("reviewer_id").agg(F.sum("weight").cast("bigint").alias("approx_reviews"))
-    return merged.orderBy(F.col("approx_reviews").desc(), F.col("reviewer_id").asc()).limit(k)
+    known = reviews.where(F.col("reviewer_id").isNotNull())
+    top = known.agg(F.expr(f"approx_top_k(reviewer_id, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("reviewer_id"),
+                                              F.col("count").alias("approx_reviews"))
 
 
 def sample_reviews(reviews: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -474,12 +450,6 @@ SELECT neighbourhood, count(*) AS listings,
 FROM {_REPORT} GROUP BY neighbourhood
 """
 
-LICENCE_COMPLIANCE_SQL = f"""
-SELECT neighbourhood, license_type, license_status, count(*) AS listings,
-  count(*) / sum(count(*)) OVER (PARTITION BY neighbourhood) AS share
-FROM {_REPORT} GROUP BY neighbourhood, license_type, license_status
-"""
-
 HEAT_MAP_CELLS_SQL = f"""
 SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat,
   CAST(floor(longitude * 100) AS BIGINT) AS cell_lon, count(*) AS listings,
@@ -499,7 +469,7 @@ FROM {_REPORT} GROUP BY host_id
 
 TOP_UNLICENSED_EARNERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY my_est_annual_revenue DESC, listing_id ASC) AS INTEGER) AS rank,
-  listing_id, host_id, neighbourhood, str_license, license_type, my_est_annual_revenue
+  listing_id, host_id, neighbourhood, str_license, my_est_annual_revenue
 FROM {_REPORT} WHERE license_status = 'Inactive' AND my_est_annual_revenue IS NOT NULL
 ORDER BY my_est_annual_revenue DESC, listing_id ASC LIMIT 100
 """
@@ -514,13 +484,6 @@ SELECT neighbourhood, CAST(max(n) AS BIGINT) AS listings, min(price_per_night) A
 FROM r GROUP BY neighbourhood
 """
 
-LICENCE_CLASS_BY_DATE_SQL = f"""
-WITH src AS ({sqltext.nulled_table('listings_raw', LISTINGS_BRONZE)})
-SELECT CAST(last_scraped AS DATE) AS scraped_date, {sqltext.license_type_sql('license')} AS license_type,
-  count(DISTINCT id) AS listings
-FROM src WHERE last_scraped IS NOT NULL GROUP BY 1, 2
-"""
-
 PRICE_HISTORY_SQL = f"""
 WITH src AS ({sqltext.nulled_table('listings_raw', LISTINGS_BRONZE)}),
 d AS (SELECT id AS listing_id, CAST(last_scraped AS DATE) AS scraped_date,

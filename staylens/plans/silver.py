@@ -231,6 +231,7 @@ ranked AS (
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 """
 
+# All columns but license_type, which tests check by expected values.
 CLEAN_LISTINGS_SQL = f"""
 WITH kept AS ({LATEST_PRICED_LISTING_SQL})
 SELECT id AS listing_id, listing_url, CAST(last_scraped AS DATE) AS scraped_date, name,
@@ -242,7 +243,7 @@ SELECT id AS listing_id, listing_url, CAST(last_scraped AS DATE) AS scraped_date
   availability_365, number_of_reviews, availability_eoy, estimated_occupancy_l365d,
   estimated_revenue_l365d, review_scores_rating, review_scores_cleanliness,
   review_scores_communication, review_scores_location,
-  upper(trim(license, ' ')) AS str_license, {sqltext.license_type_sql('license')} AS license_type
+  upper(trim(license, ' ')) AS str_license
 FROM kept
 """
 
@@ -254,13 +255,6 @@ SELECT id, last_scraped, price AS price_text,
 FROM src WHERE price IS NOT NULL
 """
 
-LISTING_LICENCE_CLASSES_SQL = f"""
-WITH src AS ({_LISTING_SRC})
-SELECT id, last_scraped, license, upper(trim(license, ' ')) AS str_license,
-  {sqltext.license_type_sql('license')} AS license_type
-FROM src
-"""
-
 _CLEANED_REVIEWS = f"""
 SELECT *, {sqltext.clean_comment_sql('comments')} AS processed_comments FROM ({_REVIEW_SRC})
 """

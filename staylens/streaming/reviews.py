@@ -69,9 +69,9 @@ def label_counts_stream(spark, sentiment_path: str, table_path: str, checkpoint:
     counts = gold.review_label_counts(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        vt.write_version(batch, table_path, batch_id)
+        vt.write_changes(batch, table_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -85,9 +85,9 @@ def monthly_volume_stream(raw_stream: DataFrame, table_path: str, checkpoint: st
         F.count(F.lit(1)).alias("review_rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        vt.write_version(batch, table_path, batch_id)
+        vt.write_changes(batch, table_path, batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 

@@ -2,8 +2,8 @@
 
 Each stream keeps, in its state store, the best row per key seen so far (a
 streaming ``max_by`` aggregation in update mode). Every micro-batch emits only
-the keys whose best row changed; ``foreachBatch`` converts them to clean rows
-and merges them into the next version of the table. Because the state decides
+the keys that got rows; ``foreachBatch`` converts them to clean rows and adds
+them to the table's log of changes. Because the state decides
 which row is best, late rows never overwrite newer ones, and a restart resumes
 from the checkpoint without loss.
 """
@@ -20,12 +20,10 @@ from staylens.schemas import LISTINGS_BRONZE, REGISTRY_BRONZE
 from staylens.streaming import versioned as vt
 
 
-def _merge_into(path: str, key: str, to_clean):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = to_clean(batch)
-        current = vt.read_version(batch.sparkSession, path, updates.schema, below=batch_id)
-        vt.write_version(vt.merge_by_key(current, updates, key), path, batch_id)
-    return merge
+def _store_changes(path: str, to_clean):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        vt.write_changes(to_clean(batch), path, batch_id)
+    return store
 
 
 def registry_upsert_stream(raw_stream: DataFrame, table_path: str, checkpoint: str,
@@ -43,7 +41,7 @@ def registry_upsert_stream(raw_stream: DataFrame, table_path: str, checkpoint: s
         return batch.select("r.*", "registration_number").select(*silver.REGISTRY_SILVER_COLUMNS)
 
     writer = (best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_into(table_path, "registration_number", to_clean)))
+              .foreachBatch(_store_changes(table_path, to_clean)))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -65,5 +63,5 @@ def listings_upsert_stream(raw_stream: DataFrame, table_path: str, checkpoint: s
         return silver.silver_listings(raw_rows)
 
     writer = (best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_into(table_path, "listing_id", to_clean)))
+              .foreachBatch(_store_changes(table_path, to_clean)))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

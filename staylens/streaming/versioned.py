@@ -1,9 +1,8 @@
-"""Versioned Parquet tables written from streaming micro-batches.
+"""Tables kept by streams as a log of changed rows.
 
-Micro-batch ``n`` writes version folder ``v=<n>`` of the table (overwriting it
-if the batch is replayed after a failure), so each batch's write is idempotent
-and a restart from the checkpoint reproduces the same versions. Readers take
-the newest version whose write completed (it has a ``_SUCCESS`` marker).
+Micro-batch ``n`` writes the rows of the keys it changed to the folder ``batch=n``,
+overwriting it if the batch is replayed after a failure. A trigger therefore costs what
+changed, not the whole table. Readers take the newest row of each key.
 """
 
 from __future__ import annotations
@@ -12,45 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators.dedup import keep_latest
+from staylens.sources.tables import path_exists
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Store the new rows of the keys that a micro-batch changed."""
+    changed.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Completed version numbers of a table, ascending."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
 
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version:012d}"
-
-
-def read_version(spark: SparkSession, path: str, schema: T.StructType,
-                 below: int | None = None) -> DataFrame:
-    """The newest completed version (below ``below`` if given), or an empty table."""
-    vs = [v for v in versions(spark, path) if below is None or v < below]
-    if not vs:
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """The table as of the last batch: one row per ``key`` (NULL is a key too)."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, vs[-1]))
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(path, version))
-
-
-def merge_by_key(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``current`` whose key has no update (NULL keys compare equal), plus the updates."""
-    upd_keys = updates.select(F.col(key).alias("__k"))
-    kept = current.join(upd_keys, current[key].eqNullSafe(upd_keys["__k"]), "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    return keep_latest(log, [key], [F.col("batch").desc()]).drop("batch")

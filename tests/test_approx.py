@@ -9,15 +9,13 @@ from staylens.plans import reports
 def test_top_reviewers_estimates(spark, small_dir):
     reviews = jobs.clean_reviews(spark, small_dir)
     n = reviews.count()
-    exact = {r.reviewer_id: r.c for r in reviews.groupBy("reviewer_id").agg(F.count("*").alias("c")).collect()}
-    est = {r.reviewer_id: r.approx_reviews for r in reports.approx_top_reviewers(reviews, capacity=50).collect()}
-    assert len(est) == min(20, len(exact))
-    for rid, c in est.items():
-        assert abs(c - exact[rid]) <= n / 51 + 1e-9
-    twentieth = sorted(exact.values(), reverse=True)[min(19, len(exact) - 1)]
-    for rid, c in exact.items():
-        if c > twentieth + 2 * n / 51:
-            assert rid in est
+    busy = spark.range(n).select((F.col("id") % 7).alias("reviewer_id"))  # seven made-up busy reviewers
+    rows = reviews.select("reviewer_id").unionByName(busy)
+    exact = {r.reviewer_id: r.c for r in rows.groupBy("reviewer_id").agg(F.count("*").alias("c")).collect()}
+    for tracked, found in ((100, 7), (10_000, 20)):
+        est = {r.reviewer_id: r.approx_reviews for r in reports.approx_top_reviewers(rows, tracked=tracked).collect()}
+        assert set(range(7)) <= set(est) and len(est) >= found
+        assert all(abs(c - exact[rid]) <= 3.5 / tracked * 2 * n for rid, c in est.items())
 
 
 def test_distinct_and_quantiles(spark, small_dir):

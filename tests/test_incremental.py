@@ -59,3 +59,16 @@ def test_replay_matches_one_full_run(spark, small_dir):
     first = ids.where(F.col("review_id") % 3 != 0).count()
     total = ids.count()
     assert rows == [(1, first, first), (2, total - first, total), (3, 0, total)]
+
+
+def test_jobs_on_a_stored_table_score_each_review_once(spark, small_dir):
+    store = jobs.fresh_store(spark, "stored")
+    added = jobs.append_review_sentiment(spark, small_dir, store).count()
+    assert added > 0
+    assert jobs.append_review_sentiment(spark, small_dir, store).count() == 0
+    counts = jobs.review_label_counts(spark, small_dir, store)
+    assert counts.agg({"total_reviews": "sum"}).first()[0] == added
+    labels = ("positive", "negative", "neutral", "non_english")
+    assert all(r.total_reviews == sum(r[x] for x in labels) for r in counts.collect())
+    months = jobs.sentiment_by_month(spark, small_dir, store)
+    assert 0 < months.count() <= added

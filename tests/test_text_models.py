@@ -90,3 +90,9 @@ def test_only_negative_words_score_negative_and_only_positive_ones_positive(spar
     texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(pairs)], "id long, text string")
     scores = {r.id: r.sentiment_score for r in st.score_sentiment(texts, "id", "text", lexicon).collect()}
     assert [text for i, (text, sign) in enumerate(pairs) if (scores[i] if sign > 0 else -scores[i]) <= 0.05] == []
+
+
+def test_labels_are_the_same_when_the_models_are_too_large_to_broadcast(spark, small_dir, monkeypatch):
+    expected = sorted(map(tuple, jobs.analyze_review_text(spark, small_dir).collect()))
+    monkeypatch.setattr("staylens.operators.language.MAX_BROADCAST_BYTES", 0)
+    assert sorted(map(tuple, jobs.analyze_review_text(spark, small_dir).collect())) == expected

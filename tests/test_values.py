@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import ArithmeticException, NumberFormatException
 
 from staylens.functions import values as vx
-from staylens.plans import gold
+from staylens.plans import gold, reports, silver
 
 
 LICENCES = [  # licence text, normalised key, class, status against a registry holding STR-1
@@ -50,7 +50,7 @@ def test_parse_money(spark):
 def test_parse_money_strict_fails_and_lenient_is_null(spark, text):
     df = spark.createDataFrame([(text,)], "p string")
     assert df.select(vx.parse_money(F.col("p"), strict=False)).first()[0] is None
-    with pytest.raises((NumberFormatException, ArithmeticException, Exception)):
+    with pytest.raises((NumberFormatException, ArithmeticException)):
         df.select(vx.parse_money(F.col("p"))).collect()
 
 
@@ -78,3 +78,23 @@ def test_null_keys_never_match_and_blank_keys_do(spark):
                                      "_id long, registration_number string, ward_number long")
     got = {r.listing_id: (r.license_status, r.reg_id) for r in gold.licence_matches(listings, registry).collect()}
     assert got == {1: ("Inactive", None), 2: ("Active", 11), 3: ("Active", 12), 4: ("Inactive", None)}
+
+
+def test_reports_by_licence_class(spark):
+    raw = spark.createDataFrame(
+        [(i, "2025-01-02", lic) for i, (lic, *_rest) in enumerate(LICENCES)] + [(0, "2025-01-02", "STR-2"), (1, None, "x")],
+        "id long, last_scraped string, license string")
+    by_date = {r.license_type: r.listings for r in reports.licence_class_by_scrape_date(raw).collect()}
+    assert by_date == {"Registered STR": 3, "Other/Non-Standard": 2, "Exempt": 1, "Gov Approved": 1,
+                       "Unlicensed/Missing": 2}
+    kinds = {(r.id, r.license): (r.str_license, r.license_type) for r in silver.classify_listing_licences(raw).collect()}
+    for i, (lic, key, kind, _) in enumerate(LICENCES):
+        assert kinds[i, lic] == (key, kind)
+
+
+def test_compliance_shares(spark):
+    report = spark.createDataFrame([("A", "Exempt", "Inactive")] * 3 + [("A", "Exempt", "Active"), ("B", "Exempt", "Active")],
+                                   "neighbourhood string, license_type string, license_status string")
+    got = {(r.neighbourhood, r.license_status): (r.listings, r.share)
+           for r in reports.licence_compliance_by_neighbourhood(report).collect()}
+    assert got == {("A", "Inactive"): (3, 0.75), ("A", "Active"): (1, 0.25), ("B", "Active"): (1, 1.0)}
