@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 from staylens.operators.text_analysis import analyze_text
-from staylens.plans import gold, reports, silver
+from staylens.plans import bronze, gold, reports, silver
+from staylens.plans import registry as reg
 from staylens.plans import sentiment as sent
 from staylens.schemas import SENTIMENT_SCHEMA
-from staylens.sources.tables import TableStore, new_run_dir, read_source
+from staylens.sources.tables import CatalogStore, TableStore, new_run_dir, read_source
 
 
 # ---------------------------------------------------------------- inputs
@@ -156,6 +157,18 @@ def refresh_listings_gold(spark: SparkSession, src: str) -> DataFrame:
     return store.replace(gold.listings_report(listings, registry, scored), "gold", "listings_gold")
 
 
+def publish_warehouse_tables(spark: SparkSession, src: str, store: CatalogStore | None = None) -> DataFrame:
+    """Refresh all layers and leave their tables under the schemas raw, silver and gold.
+
+    With a kept store, a further run scores only new reviews.
+    """
+    store = store or CatalogStore(spark, new_run_dir(spark, "warehouse"))
+    delivery = {"listings": listings_raw(spark, src), "reviews": reviews_raw(spark, src),
+                "registry": registry_raw(spark, src)}
+    return bronze.publish_warehouse_tables(spark, delivery, store, language_model(spark, src),
+                                           sentiment_lexicon(spark, src))
+
+
 def listing_licence_status(spark: SparkSession, src: str) -> DataFrame:
     return gold.licence_matches(clean_listings(spark, src), clean_registry(spark, src))
 
@@ -299,6 +312,18 @@ def licence_reuse_by_host(spark: SparkSession, src: str) -> DataFrame:
     return reports.licence_reuse_by_host(clean_listings(spark, src), clean_registry(spark, src))
 
 
+def registry_ward_drift(spark: SparkSession, src: str) -> DataFrame:
+    return reg.registry_ward_drift(read_source(spark, src, "str_reg_earlier"), registry_raw(spark, src))
+
+
+def recover_registry_matches(spark: SparkSession, src: str) -> DataFrame:
+    return reg.recover_registry_matches(clean_listings(spark, src), clean_registry(spark, src))
+
+
+def linked_host_groups(spark: SparkSession, src: str) -> DataFrame:
+    return reg.linked_host_groups(clean_listings(spark, src), clean_registry(spark, src))
+
+
 def review_count_reconciliation(spark: SparkSession, src: str) -> DataFrame:
     return reports.review_count_reconciliation(clean_listings(spark, src), clean_reviews(spark, src))
 

@@ -5,7 +5,8 @@ against the table's review ids, scores the rest and writes them once, as a new
 run folder of the table (so the anti join and the scoring run once). Existing
 rows are never updated or deleted, so an edited review keeps its first score.
 A run stopped before its write commits leaves the table unchanged, and the
-rerun appends exactly the missing ids.
+rerun appends exactly the missing ids. :func:`sync_review_sentiment` is the job for a table
+that must follow edits and removals instead.
 """
 
 from __future__ import annotations
@@ -53,6 +54,39 @@ def append_review_sentiment(spark: SparkSession, reviews: DataFrame, store: Tabl
     return spark.read.schema(SENTIMENT_SCHEMA).parquet(run)
 
 
+def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableStore,
+                          model: LanguageModel, lexicon: DataFrame,
+                          layer: str = SENTIMENT_LAYER, name: str = SENTIMENT_TABLE) -> DataFrame:
+    """Make the sentiment table hold exactly today's clean reviews, scoring only changed texts.
+
+    New and edited reviews are scored, reviews no longer delivered go, and the rest keep their
+    scores but take today's other columns. NULL review ids are left out. The next state is
+    written beside the table before it replaces it, so a run that stops in between can be
+    repeated. Returns the changes: ``review_id``, ``action`` (added, rescored or removed) and
+    ``sentiment_label``, NULL when removed.
+    """
+    today = reviews.where(F.col("review_id").isNotNull())
+    stored = store.read(layer, name, SENTIMENT_SCHEMA)
+    scores = stored.select("review_id", F.col("processed_comments").alias("__text"), "results",
+                           "detected_lang", "sentiment_score", "sentiment_label")
+    matched = today.join(scores, "review_id", "left")
+    same = F.col("__text").eqNullSafe(F.col("processed_comments")) & F.col("results").isNotNull()
+    stale = matched.where(~same)
+    scored = score_reviews(stale.select(*today.columns), model, lexicon)
+    actions = stale.select("review_id", F.when(F.col("results").isNull(), "added")
+                           .otherwise("rescored").alias("action"))
+    removed = stored.join(today, "review_id", "left_anti").select(
+        *SENTIMENT_COLUMNS, F.lit("removed").alias("action"))
+    changes = scored.join(actions, "review_id").select(*SENTIMENT_COLUMNS, "action").unionByName(removed)
+    log = spark.read.parquet(store.append_run(changes, layer, f"{name}_changes"))
+    kept = matched.where(same).select(*SENTIMENT_COLUMNS)
+    current = log.where(F.col("action") != "removed").select(*SENTIMENT_COLUMNS)
+    following = store.replace(kept.unionByName(current), layer, f"{name}_next")
+    store.replace(following, layer, name)
+    return log.select("review_id", "action",
+                      F.when(F.col("action") != "removed", F.col("sentiment_label")).alias("sentiment_label"))
+
+
 def replay_sentiment_batches(spark: SparkSession, batches: list[DataFrame], store: TableStore,
                              model: LanguageModel, lexicon: DataFrame,
                              layer: str = SENTIMENT_LAYER, name: str = SENTIMENT_TABLE) -> DataFrame:

@@ -15,6 +15,7 @@ files accept ragged rows (padded or cut); plain files drop them.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions import values as vx
-from staylens.sources.tables import path_exists
+from staylens.sources.tables import folder_names, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -136,27 +137,40 @@ def scan_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, strict=True)
 
 
-def scan_snapshot(spark: SparkSession, root: str, city: str, dataset: str,
-                  day: date | str, strict: bool | None = None) -> DataFrame:
-    """The records of one dataset of one day's snapshot, as text; other days are never listed."""
+def existing_snapshot(spark: SparkSession, root: str, city: str, day: date | str, dataset: str) -> str:
+    """Path of one dataset of one day's snapshot; fails when it was not landed."""
     path = snapshot_path(root, city, day, dataset)
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no {dataset} snapshot for {snapshot_day(day)} at {path}")
+    return path
+
+
+def snapshot_days(spark: SparkSession, root: str, city: str) -> list[str]:
+    """Days that have a snapshot folder, oldest first; other folders and files are ignored."""
+    return [n for n in folder_names(spark, f"{root.rstrip('/')}/{city}")
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", n)]
+
+
+def scan_snapshot(spark: SparkSession, root: str, city: str, dataset: str,
+                  day: date | str, strict: bool | None = None) -> DataFrame:
+    """The records of one dataset of one day's snapshot, as text; other days are never listed."""
+    path = existing_snapshot(spark, root, city, day, dataset)
     gz = SNAPSHOT_FILES[dataset][1]
     return scan_csv(spark, path, strict=(not gz) if strict is None else strict)
 
 
-def match_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+def match_columns(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bind file columns to the target fields by case-insensitive name.
 
-    Extra file columns are dropped; target fields missing from the file are NULL.
+    Extra file columns are dropped, but for those in ``keep``; target fields missing from the
+    file are NULL.
     """
     by_name = {c.lower(): c for c in df.columns}
     exprs = []
     for f in schema.fields:
         src = by_name.get(f.name.lower())
         exprs.append((F.col(f"`{src}`") if src is not None else F.lit(None).cast("string")).alias(f.name))
-    return df.select(*exprs)
+    return df.select(*exprs, *keep)
 
 
 def convert_text(c: Column, dtype: T.DataType) -> Column:
@@ -176,8 +190,11 @@ def convert_text(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
-def coerce_with_flag(df: DataFrame, schema: T.StructType, flag: str = "__bad") -> DataFrame:
-    """Convert every field to its target type and flag rows where a present value failed."""
+def coerce_with_fault(df: DataFrame, schema: T.StructType, fault: str = "__fault") -> DataFrame:
+    """Convert every field to its target type and name the first present value that failed.
+
+    The added struct column holds ``column_name`` and ``bad_text``; it is NULL for good rows.
+    """
     converted, failures = [], []
     for f in schema.fields:
         raw = F.col(f"`{f.name}`")
@@ -186,11 +203,11 @@ def coerce_with_flag(df: DataFrame, schema: T.StructType, flag: str = "__bad") -
             continue
         value = convert_text(raw, f.dataType)
         converted.append(value.alias(f.name))
-        failures.append(raw.isNotNull() & value.isNull())
-    bad = F.lit(False)
-    for x in failures:
-        bad = bad | x
-    return df.select(*converted, bad.alias(flag))
+        failures.append(F.when(raw.isNotNull() & value.isNull(),
+                               F.struct(F.lit(f.name).alias("column_name"), raw.alias("bad_text"))))
+    none = F.lit(None).cast("struct<column_name:string,bad_text:string>")
+    others = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*converted, *others, F.coalesce(*failures, none).alias(fault))
 
 
 def coerce_skip_errors(df: DataFrame, schema: T.StructType, report: bool = False) -> DataFrame:
@@ -199,11 +216,33 @@ def coerce_skip_errors(df: DataFrame, schema: T.StructType, report: bool = False
     NULL, '' and 'NULL' give NULL and never cause a skip. With ``report`` the
     number of skipped rows is counted (one extra pass) and logged.
     """
-    flagged = coerce_with_flag(vx.nullify_tokens(df), schema)
+    checked = coerce_with_fault(vx.nullify_tokens(df.select(*schema.fieldNames())), schema)
     if report:
-        skipped = flagged.where(F.col("__bad")).count()
+        skipped = checked.where(F.col("__fault").isNotNull()).count()
         log.warning("skipped %d rows that did not convert to %s", skipped, schema.simpleString()[:80])
-    return flagged.where(~F.col("__bad")).drop("__bad")
+    return checked.where(F.col("__fault").isNull()).drop("__fault")
+
+
+def scan_with_faults(spark: SparkSession, path: str, schema: T.StructType, strict: bool) -> DataFrame:
+    """Every record of a CSV file, typed, with the reason why a load would skip it.
+
+    Adds ``reason`` (``field_count`` for a record whose field count differs from the header's,
+    which only a strict scan rejects; ``bad_value`` for a value that does not convert; NULL for
+    good records), ``column_name`` and ``bad_text``. Run the action of a strict scan inside
+    ``session_conf(spark, STRICT_READ_CONF)``.
+    """
+    names = scan_csv(spark, path).columns
+    ragged = "__ragged"
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in [*names, ragged]])
+    text = (spark.read.options(**READ_OPTIONS).schema(fields).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", ragged).csv(path))
+    miscounted = F.col(ragged).isNotNull() if strict else F.lit(False)
+    bound = match_columns(text.withColumn(ragged, miscounted), schema, keep=(ragged,))
+    fault = F.when(~F.col(ragged), F.col("__fault"))
+    return coerce_with_fault(vx.nullify_tokens(bound), schema).select(
+        *schema.fieldNames(),
+        F.when(F.col(ragged), "field_count").when(F.col("__fault").isNotNull(), "bad_value").alias("reason"),
+        fault["column_name"].alias("column_name"), fault["bad_text"].alias("bad_text"))
 
 
 def read_bronze(spark: SparkSession, path: str, schema: T.StructType, strict: bool) -> DataFrame:

@@ -23,6 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly inside a folder, sorted."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder: the session's ``spark.checkpoint.dir``."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -31,6 +39,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def cut(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and go on from its checkpoint files in the shared working folder."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the shared working folder for one run's outputs."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -70,6 +86,16 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_part(self, df: DataFrame, layer: str, name: str, **part: str) -> DataFrame:
+        """Overwrite one partition (``column=value``) of the table, leaving the others alone.
+
+        Returns the rows of that partition.
+        """
+        (column, value), = part.items()
+        path = f"{self.path(layer, name)}/{column}={value}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows, creating the table on first use."""
         df.write.mode("append").parquet(self.path(layer, name))
@@ -84,3 +110,38 @@ class TableStore:
         path = f"{self.path(layer, name)}/run={stamp}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
         return path
+
+
+class CatalogStore(TableStore):
+    """A store whose tables can also be read by name in SQL, as ``schema.table``.
+
+    Each layer is a schema of the session's catalog (bronze is named ``raw``). The files
+    stay under the store's root; a name that exists already is pointed at them, and
+    nothing that it named before is deleted.
+    """
+
+    SCHEMAS = {"bronze": "raw", "silver": "silver", "gold": "gold"}
+
+    def sql_name(self, layer: str, name: str) -> str:
+        return f"{self.SCHEMAS[layer]}.{name}"
+
+    def publish(self, layer: str, name: str, schema: T.StructType) -> None:
+        """Make the stored table readable by name, creating its schema if missing."""
+        table, path = self.sql_name(layer, name), self.path(layer, name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.SCHEMAS[layer]}")
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            # Run folders inside a table are plain folders, not partition values.
+            self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
+        self.spark.catalog.refreshTable(table)
+
+    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        stored = super().replace(df, layer, name)
+        self.publish(layer, name, stored.schema)
+        return stored
+
+    def append_run(self, df: DataFrame, layer: str, name: str) -> str:
+        run = super().append_run(df, layer, name)
+        self.publish(layer, name, df.schema)
+        return run

@@ -6,7 +6,8 @@ import pytest
 
 from staylens.session import local_session
 
-SOURCE_TABLES = ["listings_raw", "reviews_raw", "str_reg_raw", "lang_samples", "sentiment_lexicon"]
+SOURCE_TABLES = ["listings_raw", "reviews_raw", "str_reg_raw", "str_reg_earlier", "lang_samples",
+                 "sentiment_lexicon"]
 
 
 def data_root() -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from staylens import jobs
 from staylens.operators import language
-from staylens.plans import gold, reports, silver
+from staylens.plans import gold, registry, reports, silver
 
 CASES = [
     (jobs.refresh_reviews_silver, silver.CLEAN_REVIEWS_SQL),
@@ -37,6 +37,8 @@ CASES = [
     (jobs.shared_licence_numbers, reports.SHARED_LICENCE_NUMBERS_SQL),
     (jobs.preview_table_rows, reports.PREVIEW_REVIEWS_SQL),
     (jobs.licence_reuse_by_host, reports.LICENCE_REUSE_BY_HOST_SQL),
+    (jobs.registry_ward_drift, registry.WARD_DRIFT_SQL),
+    (jobs.linked_host_groups, registry.LINKED_HOSTS_SQL),
 ]
 
 
