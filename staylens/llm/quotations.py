@@ -53,17 +53,20 @@ def reply_order(links: DataFrame) -> DataFrame:
     """Each message's first ancestor and its distance from it: (thread, number, root, depth).
 
     Every round doubles the steps taken towards the root, so long threads take few rounds.
+    Only messages that have not reached their root take part in a round.
     """
-    ahead = cut(links.select("thread", "number", F.coalesce("parent", "number").alias("root"),
-                             F.col("parent").isNotNull().cast("int").alias("depth")))
-    while True:
+    first = links.select("thread", "number", F.coalesce("parent", "number").alias("root"),
+                         F.col("parent").isNotNull().cast("int").alias("depth"),
+                         F.col("parent").isNull().alias("arrived"))
+    ahead = cut(first)
+    while not ahead.where("NOT arrived").isEmpty():
         above = ahead.select("thread", F.col("number").alias("root"), F.col("root").alias("next_root"),
-                             F.col("depth").alias("more")).where("more > 0")
-        if ahead.join(above, ["thread", "root"], "left_semi").isEmpty():
-            return ahead
-        ahead = cut(ahead.join(above, ["thread", "root"], "left").select(
-            "thread", "number", F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+                             F.col("depth").alias("more"), F.col("arrived").alias("last"))
+        moved = ahead.where("NOT arrived").join(above, ["thread", "root"]).select(
+            "thread", "number", F.col("next_root").alias("root"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("last").alias("arrived"))
+        ahead = cut(ahead.where("arrived").unionByName(moved))
+    return ahead.drop("arrived")
 
 
 def rebuild_threads(messages: DataFrame) -> DataFrame:
