@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staylens.llm.staging import cut
 
@@ -28,6 +29,20 @@ def without_quotes(text: Column) -> Column:
     return F.coalesce(F.trim(F.array_join(own, "\n")), F.lit(""))
 
 
+def with_own_numbers(messages: DataFrame) -> DataFrame:
+    """``messages`` (thread, number, author, text) with a number for each that no other of its thread has.
+
+    Numbers that occur once stay unless an earlier message was moved to them. Of messages with
+    the same number, ordered by author and text, the later ones move to the next free numbers,
+    and messages without a number follow after the last.
+    """
+    order = Window.partitionBy("thread").orderBy(F.col("number").asc_nulls_last(), "author", "text")
+    placed = messages.withColumn("place", F.row_number().over(order).cast("long"))
+    ahead = F.max(F.col("number") - F.col("place")).over(
+        Window.partitionBy("thread").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("number", (F.col("place") + F.coalesce(ahead, F.lit(0))).cast("long")).drop("place")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message that each message answers: (thread, number, parent, quote_levels).
 
@@ -75,12 +90,12 @@ def rebuild_threads(messages: DataFrame) -> DataFrame:
     ``messages`` has thread, number (the order of sending), author and text. Returns thread,
     root (the message that began the conversation), depth (its place in reply order),
     number, parent, quote_levels, author and the message's own text. Messages that quote
-    nothing known begin a conversation. NULL texts count as empty; rows without thread or
-    number are left out, and of rows with the same thread and number one stays.
+    nothing known begin a conversation. Every message of a thread is returned, repeats too:
+    ``with_own_numbers`` tells those with equal numbers or none apart. NULL texts count as
+    empty; rows without a thread are left out.
     """
-    rows = (messages.select("thread", "number", "author", F.coalesce("text", F.lit("")).alias("text"))
-            .where("thread IS NOT NULL AND number IS NOT NULL").groupBy("thread", "number")
-            .agg(F.min(F.struct("text", "author")).alias("m")).select("thread", "number", "m.text", "m.author"))
+    rows = with_own_numbers(messages.where("thread IS NOT NULL").select(
+        "thread", "number", "author", F.coalesce("text", F.lit("")).alias("text")))
     links = cut(reply_links(rows))
     ordered = reply_order(links).join(links, ["thread", "number"])
     return rows.join(ordered, ["thread", "number"], "left").select(

@@ -86,5 +86,16 @@ def test_threads_follow_quotes(spark):
         spark.createDataFrame(mail, "thread string, number int, author string, text string")).collect()}
     assert {k: (r.root, r.depth, r.parent) for k, r in got.items()} == {
         ("t", 1): (1, 0, None), ("t", 2): (2, 0, None), ("t", 3): (1, 1, 1), ("t", 4): (1, 2, 3),
-        ("t", 5): (2, 1, 2), ("t", 6): (6, 0, None), ("u", 4): (4, 0, None)}
+        ("t", 5): (2, 1, 2), ("t", 6): (6, 0, None), ("t", 7): (7, 0, None), ("u", 4): (4, 0, None)}
     assert got["t", 3].text == "Yes." and got["t", 6].text == ""
+
+
+def test_threads_keep_messages_with_equal_numbers_or_none(spark):
+    # Made-up chat: two messages share number 1, one was delivered twice, two have no number.
+    chat = [("t", 1, "ann", "First."), ("t", 1, "bob", "Second."), ("t", 5, "cy", "> Second.\nYes."),
+            ("t", 5, "cy", "> Second.\nYes."), ("t", 9, "ann", "Ninth."), ("t", None, "bob", "> First.\nLate."),
+            ("t", None, "cy", None)]
+    got = rebuild_threads(spark.createDataFrame(chat[::-1], "thread string, number int, author string, text string"))
+    assert sorted((r.number, r.parent, r.author, r.text) for r in got.collect()) == [
+        (1, None, "ann", "First."), (2, None, "bob", "Second."), (5, 2, "cy", "Yes."), (6, 2, "cy", "Yes."),
+        (9, None, "ann", "Ninth."), (10, 1, "bob", "Late."), (11, None, "cy", "")]
