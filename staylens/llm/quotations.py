@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from staylens.llm.staging import cut
+from staylens.llm.staging import cut, stage
 
 _MARKS = r"^(?:[ \t]?>)+"
 _ATTRIBUTION = r"^(?:On .+ wrote|.+ writes):\s*$"
@@ -43,24 +43,47 @@ def with_own_numbers(messages: DataFrame) -> DataFrame:
     return placed.withColumn("number", (F.col("place") + F.coalesce(ahead, F.lit(0))).cast("long")).drop("place")
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """The passages of each message by quote level, in order: (thread, number, level, passages)."""
+    line = F.trim(F.regexp_replace("line", _MARKS, ""))
+    passage = F.when(~line.rlike(_ATTRIBUTION), F.struct("place", "passage"))
+    return (messages.select("thread", "number", F.posexplode(F.split("text", r"\r?\n")).alias("place", "line"))
+            .select("thread", "number", "place", "line", quote_level(F.col("line")).alias("level"),
+                    passage_hash(F.col("line")).alias("passage"))
+            .where("passage IS NOT NULL").groupBy("thread", "number", "level")
+            .agg(F.sort_array(F.collect_list(passage))["passage"].alias("passages")))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """The message that each message answers: (thread, number, parent, quote_levels).
 
-    Quoted lines are matched by hash with the lines that earlier messages of the
-    thread wrote themselves; a line that several wrote belongs to the first of them. The
-    shallowest quote that is found decides, then the most matching lines, then the latest
-    message. So a reply whose parent is missing is linked to the parent's parent.
+    Quoted lines are matched by hash with the lines that earlier messages of the thread
+    wrote themselves. The shallowest quote that is found decides, then the most matching
+    lines, then the latest message. So a reply whose parent is missing is linked to the
+    parent's parent. Compared are the latest writers of each quoted line and of the whole
+    quote, so a line that many wrote is not paired with all of them.
     """
-    lines = (messages.select("thread", "number", F.explode(F.split("text", r"\r?\n")).alias("line"))
-             .select("thread", "number", quote_level(F.col("line")).alias("level"),
-                     passage_hash(F.col("line")).alias("passage"))
-             .where("passage IS NOT NULL"))
-    written = lines.where("level = 0").groupBy("thread", "passage").agg(F.min("number").alias("parent"))
-    matches = (lines.where("level > 0").join(written, ["thread", "passage"]).where("parent < number")
-               .groupBy("thread", "number", "level", "parent").agg(F.count("*").alias("lines")))
-    depth = lines.groupBy("thread", "number").agg(F.max("level").alias("quote_levels"))
-    best = matches.groupBy("thread", "number").agg(
-        F.max_by("parent", F.struct(-F.col("level"), "lines", "parent")).alias("parent"))
+    parts = stage(_passages(messages), "passages")
+    whole = F.array(F.xxhash64("passages"))
+    earlier = (Window.partitionBy("thread", "passage").orderBy("number")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    found = (parts.where("size(passages) > 0")
+             .select("thread", "number", "level", F.explode(F.concat("passages", whole)).alias("passage"))
+             .withColumn("parent", F.max(F.when(F.col("level") == 0, F.col("number"))).over(earlier))
+             .where("level > 0 AND parent IS NOT NULL"))
+    nearest = (found.groupBy("thread", "number", "level")
+               .agg(F.collect_set("parent").alias("parents"), F.collect_set("passage").alias("quoted"))
+               .groupBy("thread", "number").agg(F.min_by(F.struct("parents", "quoted"), "level").alias("q"))
+               .select("thread", "number", "q.parents", "q.quoted"))
+    written = parts.where("level = 0").select("thread", F.col("number").alias("parent"), "passages")
+    several = (nearest.where("size(parents) > 1")
+               .select("thread", "number", "quoted", F.explode("parents").alias("parent"))
+               .join(written, ["thread", "parent"]).groupBy("thread", "number")
+               .agg(F.max_by("parent", F.struct(F.size(F.array_intersect("quoted", "passages")), "parent"))
+                    .alias("parent")))
+    best = several.unionByName(nearest.where("size(parents) = 1").select(
+        "thread", "number", F.col("parents")[0].alias("parent")))
+    depth = parts.groupBy("thread", "number").agg(F.max("level").alias("quote_levels"))
     return depth.join(best, ["thread", "number"], "left").select("thread", "number", "parent", "quote_levels")
 
 

@@ -99,3 +99,14 @@ def test_threads_keep_messages_with_equal_numbers_or_none(spark):
     assert sorted((r.number, r.parent, r.author, r.text) for r in got.collect()) == [
         (1, None, "ann", "First."), (2, None, "bob", "Second."), (5, 2, "cy", "Yes."), (6, 2, "cy", "Yes."),
         (9, None, "ann", "Ninth."), (10, 1, "bob", "Late."), (11, None, "cy", "")]
+
+
+def test_repeated_lines_belong_to_the_message_that_was_quoted(spark):
+    # Made-up chat: "ok" and "thanks" are written again and again; 7 quotes 2 as a whole, 8 a part of 5.
+    chat = [(1, "ok"), (2, "ok\nthanks\nbye"), (3, "ok"), (4, "> ok\nfine"), (5, "thanks\nSee you on Monday."),
+            (6, "bye\nthanks"), (7, "> ok\n> thanks\n> bye\nok"), (8, "> thanks\n> See you on Monday.\nok"),
+            (9, "> ok\nthanks"), (10, "> fine\n>> ok\nyes")]
+    rows = spark.createDataFrame([("t", i, "ann", text) for i, text in chat],
+                                 "thread string, number int, author string, text string")
+    assert {r.number: r.parent for r in rebuild_threads(rows).collect()} == {
+        1: None, 2: None, 3: None, 4: 3, 5: None, 6: None, 7: 2, 8: 5, 9: 8, 10: 4}
