@@ -38,8 +38,8 @@ SITE_RULES = (
 # Words in host names that mark a URL as unwanted before any rule is mined.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 
-# A mined rule must hold for this share of the marked URLs, and for this many of them, and
-# be right this often.
+# A mined rule must hold for this many of the marked URLs and be right this often. Combinations
+# must also hold for this share of them, as their number explodes; words of a site need not.
 LEAST_SUPPORT = 0.0005
 LEAST_PAGES = 3
 LEAST_CONFIDENCE = 0.8
@@ -57,9 +57,9 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: the registered domain, the words of its subdomains, and path words."""
+    """Distinct tokens: the registered domain, the words of the host, and path words."""
     domain = F.substring_index(host, ".", -2)
-    names = F.split(F.regexp_replace(host, r"\.?[^.]*\.?[^.]*$", ""), r"[.\-_]")
+    names = F.split(host, r"[.\-_]")
     words = F.split(path, r"[^\p{L}]+")
     tokens = F.concat(F.array(F.concat(F.lit("domain:"), domain)),
                       F.transform(names, lambda x: F.concat(F.lit("host:"), x)),
@@ -67,6 +67,16 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda x: ~x.endswith(":")))
 
 
+def site_token_rules(marked: DataFrame, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+    """Single domains and host words that make a URL unwanted, however large the table: (tokens, key, confidence)."""
+    unwanted = F.col("unwanted").cast("int")
+    return (marked.where("unwanted IS NOT NULL").select("unwanted", F.explode("tokens").alias("key"))
+            .where(~F.col("key").startswith("path:"))
+            .groupBy("key").agg(F.sum(unwanted).alias("pages"), F.avg(unwanted).alias("confidence"))
+            .where((F.col("pages") >= LEAST_PAGES) & (F.col("confidence") >= least_confidence))
+            .select(F.array("key").alias("tokens"), "key", "confidence"))
+
+
 def mine_rules(marked: DataFrame, least_support: float = LEAST_SUPPORT,
                least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Token combinations that make a URL unwanted: (tokens, key, confidence).
@@ -81,8 +91,10 @@ def mine_rules(marked: DataFrame, least_support: float = LEAST_SUPPORT,
     rules = (model.associationRules.where(F.element_at("consequent", 1) == UNWANTED)
              .select(F.col("antecedent").alias("tokens"), "confidence"))
     counts = model.freqItemsets.where("size(items) = 1").select(F.element_at("items", 1).alias("key"), "freq")
-    return (rules.withColumn("key", F.explode("tokens")).join(counts, "key")
-            .groupBy("tokens", "confidence").agg(F.min_by("key", F.struct("freq", "key")).alias("key")))
+    mined = (rules.withColumn("key", F.explode("tokens")).join(counts, "key")
+             .groupBy("tokens", "confidence").agg(F.min_by("key", F.struct("freq", "key")).alias("key")))
+    return (mined.select("tokens", "key", "confidence").unionByName(site_token_rules(marked, least_confidence))
+            .dropDuplicates(["tokens"]))
 
 
 def unwanted_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def test_longest_site_rule_decides(spark):
     assert {got[i].verdict for i in range(200, 220)} == {"allow"}
 
 
+def test_unwanted_sites_are_blocked_in_large_tables(spark):
+    # Made-up hosts: four casino pages on two domains, four marked pages of one site, and many good ones.
+    urls = [f"http://casino-{i % 2}.test/{i}" for i in range(4)] + [f"http://dull.test/{i}" for i in range(4)]
+    good = spark.range(100, 10_100).select(F.col("id").alias("page_id"), F.format_string(
+        "http://site%d.test/x", F.col("id") % 500).alias("url"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").unionByName(good)
+    got = judge(pages, pages.select("page_id", (F.col("page_id") < 100).alias("unwanted")))
+    assert {r.page_id for r in got.where("verdict = 'block'").collect()} == set(range(8))
+
+
 def test_neighbours_reach_the_recall_of_comparing_all(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 24))
