@@ -105,7 +105,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         "node")
     buckets = (bands.groupBy("bucket")
                .agg(F.count("*").alias("members"), F.min("node").alias("center"),
-                    F.bit_xor(F.xxhash64("node")).alias("mark"))
+                    F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("mark"))
                .where("members > 1")
                .groupBy("members", "center", "mark").agg(F.min("bucket").alias("bucket")))
     return bands.join(buckets.drop("mark"), "bucket")
@@ -189,10 +189,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (sketches.where("digest IS NOT NULL").groupBy("digest")
                .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     copies = stage(sketches.select("doc_id", "digest").join(classes.where("copies > 1"), "digest")
-                   .select("doc_id", "node").distinct(), "equal-sets")
+                   .select("doc_id", "node", "digest").distinct(), "equal-sets")
     nodes = (sketches.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
-             .select("node", "signature")
-             .join(copies.where("doc_id <> node").select(F.col("doc_id").alias("node")), "node", "left_anti"))
+             .join(copies.where("doc_id <> node").select(F.col("doc_id").alias("node"), "digest"),
+                   ["node", "digest"], "left_anti")
+             .select("node", "signature").distinct())
     members = stage(_bucket_members(nodes), "band-members")
     involved = members.select("node").distinct()
 

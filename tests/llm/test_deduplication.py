@@ -62,6 +62,26 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_repeated_rows_lose_no_links(spark):
+    rows = corpus_rows()
+    # Made-up families of a text and two copies that were changed in different places.
+    for family in range(60):
+        words = [f"w{family}x{i}" for i in range(200)]
+        for changed in (), range(10, 100, 20), range(105, 200, 20):
+            rows.append((len(rows), " ".join("new" if i in changed else w for i, w in enumerate(words)), "src"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    once = sorted(map(tuple, near_duplicates(docs).collect()))
+    twice = sorted(map(tuple, near_duplicates(docs.unionByName(docs)).collect()))
+    assert twice == sorted(once + once)
+
+
+def test_each_text_of_a_repeated_id_is_linked(spark):
+    # Made-up texts: document 3 has the text of 1 and one that is nearly the text of 2.
+    first, second = (" ".join(f"{letter}{i}" for i in range(100)) for letter in "ab")
+    docs = spark.createDataFrame([(1, first), (2, second), (3, first), (3, second + " end")], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_pruning_keeps_pairs_that_may_still_be_similar():
     assert least_matches(32) < 0.75 * 32 and least_matches(160) < 0.75 * 160
     assert least_matches(160) > least_matches(32)
