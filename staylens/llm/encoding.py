@@ -41,7 +41,8 @@ class Encoder:
         self._encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN_PATTERN,
                                            mergeable_ranks=ranks, special_tokens={})
         self._words = _Words(self.encode_whole)
-        self.token_bytes = self._encoding.decode_single_token_bytes
+        self.ids_of = self._encoding.encode_ordinary
+        self.tokens = dict(zip(ranks.values(), ranks))
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()

@@ -12,8 +12,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +39,7 @@ RANGE_BYTES = 2**16
 JOINED_FRAGMENTS = 16
 TASK_RANGES = 64
 
-# Words kept per Python worker; each takes about 400 bytes.
+# Words kept per Python worker, and as many that were kept before; each takes about 400 bytes.
 CACHED_WORDS = 150_000
 
 # No token of either tokenizer goes on over a space that follows another character and precedes
@@ -90,47 +93,48 @@ class Aligner:
 
     def __init__(self, folder: str):
         ranks = encoder(os.path.join(folder, RANKS_FILE))
-        self._encode_a, self._bytes_a = ranks.encode_whole, ranks.token_bytes
         pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES_FILE))
-        self._encode_b, self.pieces = pieces.encode, pieces.get_piece_size()
-        self._bytes_b = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(map(pieces.id_to_piece, range(self.pieces)))]
-        self._words = {}
+        self.pieces = pieces.get_piece_size()
+        self._encode_a, self._encode_b = ranks.ids_of, pieces.encode
+        self._tokens = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(map(pieces.id_to_piece, range(self.pieces)))]
+        self._length_a = [len(ranks.tokens.get(i, b"")) for i in range(max(ranks.tokens) + 1)]
+        self._length_b = list(map(len, self._tokens))
+        self._written = [b"%d" % i for i in range(max(self.pieces, len(self._length_a)))]
+        self._words, self._older_words = {}, {}
 
     def _align(self, text: bytes, low: int, high: int) -> Aligned | None:
         """Aligns the tokens that end after ``low`` and up to ``high``; None if bytes got lost."""
-        a = np.frombuffer(self._encode_a(text.decode()), np.uint32).tolist()
-        b = self._encode_b(text[1:].decode())
-        if b"".join(map(self._bytes_b.__getitem__, b)) != text:
+        a, b = self._encode_a(text.decode()), self._encode_b(text[1:].decode())
+        if b"".join(map(self._tokens.__getitem__, b)) != text:
             return None
-        ends_b, end = {}, 0
-        for place, token in enumerate(b):
-            end += len(self._bytes_b[token])
-            ends_b[end] = place
-        first_b = sum(e <= low for e in ends_b) if low else 0
-        last_b = sum(e <= high for e in ends_b) if high < len(text) else len(b)
-        groups, pairs, open_a, from_b, n_a, end = [], [], [], first_b, 0, 0
-        for token in a:
-            end += len(self._bytes_a(token))
-            if low < end <= high:
-                n_a += 1
-                open_a.append(token)
-                if end in ends_b:
-                    place = ends_b[end]
-                    groups.append((b",".join(b"%d" % t for t in open_a),
-                                   b",".join(b"%d" % t for t in b[from_b:place + 1])))
-                    pairs.append(token * self.pieces + b[place])
-                    open_a, from_b = [], place + 1
-        tail = b",".join(b"%d" % t for t in open_a), b",".join(b"%d" % t for t in b[from_b:last_b])
-        fragment = Fragment(True, groups[0], _groups(*groups[1:]), tail) if groups else Fragment(tail=tail)
-        return Aligned(n_a, last_b - first_b, np.array(pairs, np.uint32).tobytes(), fragment)
+        ends_a = list(accumulate(map(self._length_a.__getitem__, a)))
+        ends_b = list(accumulate(map(self._length_b.__getitem__, b)))
+        if low or high < len(text):
+            (a, ends_a), (b, ends_b) = ([side[bisect_right(ends, low):bisect_right(ends, high)] for side in (ids, ends)]
+                                        for ids, ends in ((a, ends_a), (b, ends_b)))
+        places_b = dict(zip(ends_b, range(1, len(b) + 1)))
+        written_a, written_b = ([self._written[i] for i in ids] for ids in (a, b))
+        groups, pairs, from_a, from_b = [], array("I"), 0, 0
+        for place_a, end in enumerate(ends_a, start=1):
+            if end in places_b:
+                place_b = places_b[end]
+                groups.append((b",".join(written_a[from_a:place_a]), b",".join(written_b[from_b:place_b])))
+                pairs.append(a[place_a - 1] * self.pieces + b[place_b - 1])
+                from_a, from_b = place_a, place_b
+        tail = b",".join(written_a[from_a:]), b",".join(written_b[from_b:])
+        fragment = (Fragment(True, groups[0], b";".join(map(b"|".join, groups[1:])), tail) if groups
+                    else Fragment(tail=tail))
+        return Aligned(len(a), len(b), pairs.tobytes(), fragment)
 
     def _word(self, word: bytes) -> tuple[int, int, bytes, bytes] | None:
-        found = self._align(b" " + word, 0, len(word) + 1)
-        entry = found and (found.n_a, found.n_b, found.pairs, _groups(found.fragment.head, found.fragment.closed))
+        entry = self._older_words.get(word, False)
+        if entry is False:
+            found = self._align(b" " + word, 0, len(word) + 1)
+            entry = found and (found.n_a, found.n_b, found.pairs, _groups(found.fragment.head, found.fragment.closed))
         if len(word) <= 100:
             if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
+                self._words, self._older_words = {}, self._words
             self._words[word] = entry
         return entry
 
@@ -149,8 +153,7 @@ class Aligner:
             parts.append(self._align(b" " + words[1], low, min(high, len(words[1]) + 1)))
             words = words[1:]
         cut_word = high < len(text) and len(words) > 1 and words.pop()
-        known = self._words
-        entries = [known[w] if w in known else self._word(w) for w in words[1:]]
+        entries = [self._words[w] if w in self._words else self._word(w) for w in words[1:]]
         if None in parts or None in entries:
             return None
         if entries:
