@@ -1,11 +1,11 @@
 """Incremental review sentiment: score only reviews the sentiment table lacks.
 
 The sentiment table is append-only. Each run anti-joins the clean reviews
-against the table's review ids, scores the rest and writes them once, as a new
-run folder of the table (so the anti join and the scoring run once). Existing
-rows are never updated or deleted, so an edited review keeps its first score.
-A run stopped before its write commits leaves the table unchanged, and the
-rerun appends exactly the missing ids. :func:`sync_review_sentiment` is the job for a table
+against the table's review ids, scores the rest and writes them once (so the
+anti join and the scoring run once). Existing rows are never updated or
+deleted, so an edited review keeps its first score. A run stopped before its
+write is complete leaves the table unchanged, and the rerun appends exactly the
+missing ids. :func:`sync_review_sentiment` is the job for a table
 that must follow edits and removals instead.
 """
 
@@ -44,14 +44,13 @@ def append_review_sentiment(spark: SparkSession, reviews: DataFrame, store: Tabl
                             layer: str = SENTIMENT_LAYER, name: str = SENTIMENT_TABLE) -> DataFrame:
     """Score the clean reviews not yet in the sentiment table and append them.
 
-    Returns the rows this run appended (read back from the run's folder).
+    Returns the rows this run appended, as stored.
     """
     new = reviews.where(F.col("review_id").isNotNull())
     if store.exists(layer, name):
         existing = store.read(layer, name, SENTIMENT_SCHEMA).select("review_id")
         new = unscored_reviews(new, existing)
-    run = store.append_run(score_reviews(new, model, lexicon), layer, name)
-    return spark.read.schema(SENTIMENT_SCHEMA).parquet(run)
+    return store.append(score_reviews(new, model, lexicon), layer, name)
 
 
 def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableStore,
@@ -60,10 +59,9 @@ def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableS
     """Make the sentiment table hold exactly today's clean reviews, scoring only changed texts.
 
     New and edited reviews are scored, reviews no longer delivered go, and the rest keep their
-    scores but take today's other columns. NULL review ids are left out. The next state is
-    written beside the table before it replaces it, so a run that stops in between can be
-    repeated. Returns the changes: ``review_id``, ``action`` (added, rescored or removed) and
-    ``sentiment_label``, NULL when removed.
+    scores but take today's other columns. NULL review ids are left out. A run that stops leaves
+    the table as it was and can be repeated. Returns the changes: ``review_id``, ``action``
+    (added, rescored or removed) and ``sentiment_label``, NULL when removed.
     """
     today = reviews.where(F.col("review_id").isNotNull())
     stored = store.read(layer, name, SENTIMENT_SCHEMA)
@@ -78,11 +76,10 @@ def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableS
     removed = stored.join(today, "review_id", "left_anti").select(
         *SENTIMENT_COLUMNS, F.lit("removed").alias("action"))
     changes = scored.join(actions, "review_id").select(*SENTIMENT_COLUMNS, "action").unionByName(removed)
-    log = spark.read.parquet(store.append_run(changes, layer, f"{name}_changes"))
+    log = store.append(changes, layer, f"{name}_changes")
     kept = matched.where(same).select(*SENTIMENT_COLUMNS)
     current = log.where(F.col("action") != "removed").select(*SENTIMENT_COLUMNS)
-    following = store.replace(kept.unionByName(current), layer, f"{name}_next")
-    store.replace(following, layer, name)
+    store.replace(kept.unionByName(current), layer, name)
     return log.select("review_id", "action",
                       F.when(F.col("action") != "removed", F.col("sentiment_label")).alias("sentiment_label"))
 

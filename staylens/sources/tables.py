@@ -1,7 +1,6 @@
 """Layered Parquet tables on any Hadoop-compatible path.
 
-A table is a Parquet directory ``ROOT/LAYER/NAME``. Replacing a table
-overwrites that directory; appending adds files to it. The session's
+A table lies under ``ROOT/LAYER/NAME`` and keeps its earlier versions. The session's
 checkpoint folder (``spark.checkpoint.dir``) is the default place for working
 tables, because on a cluster it names storage that every executor shares.
 """
@@ -59,7 +58,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class TableStore:
-    """Tables of the bronze, silver and gold layers under one root path."""
+    """Tables of the bronze, silver and gold layers under one root path.
+
+    A table is a folder of data folders, each written once, and a log of empty files whose names
+    say which data folders make up each version. A write first completes its data folder and then
+    adds its log entry, which is one atomic step on any file system: a write that stops before it
+    leaves the table as it was, and readers never see part of a write. Earlier versions stay
+    readable; nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,56 +74,88 @@ class TableStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+    def _entries(self, layer: str, name: str) -> list[list[str]]:
+        """The log in order: version, action, version it is based on, part, data folder."""
+        log = f"{self.path(layer, name)}/_log"
+        return [entry.split(",") for entry in folder_names(self.spark, log)] if path_exists(self.spark, log) else []
 
-    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table's rows; with ``schema``, exactly its columns (run folders add none)."""
+    def version(self, layer: str, name: str) -> int:
+        """The number of the table's latest version, 0 if it was never written."""
+        return max((int(entry[0]) for entry in self._entries(layer, name)), default=0)
+
+    def exists(self, layer: str, name: str) -> bool:
+        return self.version(layer, name) > 0
+
+    def folders(self, layer: str, name: str, version: int | None = None) -> list[str]:
+        """Paths of the data folders that make up a version of the table (the latest by default)."""
+        states, current = {0: []}, []
+        for number, action, base, part, folder in self._entries(layer, name):
+            if version is not None and int(number) > version:
+                break
+            if action == "restore":
+                current = states[int(base)]
+            else:
+                replaced = states[int(base)] if action == "replace" else []
+                current = [f for f in current if f not in replaced or (part and f[0] != part)] + [(part, folder)]
+            states[int(number)] = current
+        data = f"{self.path(layer, name)}/data"
+        return [f"{data}/{part}/{folder}" if part else f"{data}/{folder}" for part, folder in current]
+
+    def _log(self, layer: str, name: str, action: str, base: int, part: str = "", folder: str = "") -> None:
+        entry = f"{self.version(layer, name) + 1:012d},{action},{base:012d},{part},{folder}"
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_log/{entry}")
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(target, False).close()
+
+    def _write(self, df: DataFrame, layer: str, name: str, action: str, base: int = 0, part: str = "") -> DataFrame:
+        folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        path = "/".join(filter(None, (self.path(layer, name), "data", part, folder)))
+        df.write.parquet(path)
+        self._log(layer, name, action, base, part, folder)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self, layer: str, name: str, schema: T.StructType | None = None,
+             version: int | None = None) -> DataFrame:
+        """The table's rows, now or as of an earlier version; with ``schema``, exactly its columns."""
+        reader = self.spark.read.option("basePath", f"{self.path(layer, name)}/data")
+        folders = self.folders(layer, name, version)
+        if not folders:
+            raise FileNotFoundError(f"no such table or version: {layer}/{name}")
         if schema is None:
-            return self.spark.read.parquet(self.path(layer, name))
-        df = self.spark.read.schema(schema).parquet(self.path(layer, name))
-        return df.select(*schema.fieldNames())
+            return reader.parquet(*folders)
+        return reader.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Overwrite the table with ``df`` and return the stored table.
+    def replace(self, df: DataFrame, layer: str, name: str, as_of: int | None = None) -> DataFrame:
+        """Make ``df`` the table's content and return it as stored; ``df`` may read the table.
 
-        ``df`` must not read the table it replaces. The overwrite is not atomic.
+        With ``as_of``, rows appended after that version stay beside ``df``.
         """
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        base = self.version(layer, name) if as_of is None else as_of
+        return self._write(df, layer, name, "replace", base)
 
     def replace_part(self, df: DataFrame, layer: str, name: str, **part: str) -> DataFrame:
-        """Overwrite one partition (``column=value``) of the table, leaving the others alone.
+        """Replace one partition (``column=value``) of the table, leaving the others alone.
 
         Returns the rows of that partition.
         """
         (column, value), = part.items()
-        path = f"{self.path(layer, name)}/{column}={value}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows, creating the table on first use."""
-        df.write.mode("append").parquet(self.path(layer, name))
+        return self._write(df, layer, name, "replace", self.version(layer, name), f"{column}={value}")
 
-    def append_run(self, df: DataFrame, layer: str, name: str) -> str:
-        """Append rows as one new run folder ``run=<id>`` inside the table; returns its path.
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows, creating the table on first use; returns the added rows as stored."""
+        return self._write(df, layer, name, "append")
 
-        The folder only appears when the write job commits, so a run stopped
-        before then leaves the table unchanged, and the rows are written once.
-        """
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        path = f"{self.path(layer, name)}/run={stamp}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return path
+    def restore(self, layer: str, name: str, version: int) -> DataFrame:
+        """Return the table to what it was at an earlier version; later versions stay readable too."""
+        self.read(layer, name, version=version)
+        self._log(layer, name, "restore", version)
+        return self.read(layer, name)
 
 
 class CatalogStore(TableStore):
     """A store whose tables can also be read by name in SQL, as ``schema.table``.
 
-    Each layer is a schema of the session's catalog (bronze is named ``raw``). The files
-    stay under the store's root; a name that exists already is pointed at them, and
-    nothing that it named before is deleted.
+    Each layer is a schema of the session's catalog (bronze is named ``raw``), and each name a view
+    of the table's latest version. The files stay under the store's root.
     """
 
     SCHEMAS = {"bronze": "raw", "silver": "silver", "gold": "gold"}
@@ -125,23 +163,10 @@ class CatalogStore(TableStore):
     def sql_name(self, layer: str, name: str) -> str:
         return f"{self.SCHEMAS[layer]}.{name}"
 
-    def publish(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Make the stored table readable by name, creating its schema if missing."""
-        table, path = self.sql_name(layer, name), self.path(layer, name)
+    def _log(self, layer: str, name: str, *entry, **named) -> None:
+        super()._log(layer, name, *entry, **named)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.SCHEMAS[layer]}")
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        else:
-            # Run folders inside a table are plain folders, not partition values.
-            self.spark.catalog.createTable(table, path, "parquet", schema, recursiveFileLookup="true")
-        self.spark.catalog.refreshTable(table)
-
-    def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        stored = super().replace(df, layer, name)
-        self.publish(layer, name, stored.schema)
-        return stored
-
-    def append_run(self, df: DataFrame, layer: str, name: str) -> str:
-        run = super().append_run(df, layer, name)
-        self.publish(layer, name, df.schema)
-        return run
+        data = f"{self.path(layer, name)}/data"
+        folders = ",".join(path.removeprefix(f"{data}/") for path in self.folders(layer, name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(layer, name)} AS "
+                       f"SELECT * FROM parquet.`{data}/{{{folders}}}`")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import jobs
-from staylens.plans import bronze
+from staylens.plans import bronze, gold
 from staylens.plans import sentiment as sent
 from staylens.schemas import REGISTRY_BRONZE, SENTIMENT_SCHEMA
 from staylens.sources import csv_files as cf
@@ -110,3 +110,72 @@ def test_scan_reads_one_day_only(spark, small_dir):
     even = {str(r._id) for r in registry.where("_id % 2 = 0").collect()}
     assert {r._id for r in cf.scan_snapshot(spark, root, "c", "registry", "2025-05-01").collect()} == even
     assert cf.snapshot_days(spark, root, "c") == ["2025-05-01", "2025-05-02"]
+
+
+def _ids(df):
+    return sorted(r.id for r in df.collect())
+
+
+def test_every_mix_of_writes_keeps_all_rows_and_earlier_versions(spark):
+    store = TableStore(spark, new_run_dir(spark, "versions"))
+
+    def rows(*ids):
+        return spark.createDataFrame([(i,) for i in ids], "id long")
+
+    assert not store.exists("silver", "t")
+    with pytest.raises(FileNotFoundError):
+        store.read("silver", "t")
+    store.replace(rows(*range(10)), "silver", "t")
+    assert _ids(store.append(rows(10, 11), "silver", "t")) == [10, 11]
+    assert _ids(store.read("silver", "t")) == list(range(12))
+    store.replace(store.read("silver", "t").where("id % 2 = 0"), "silver", "t")
+    store.append(rows(13), "silver", "t")
+    assert _ids(store.read("silver", "t")) == [0, 2, 4, 6, 8, 10, 13]
+    assert _ids(store.read("silver", "t", version=2)) == list(range(12))
+
+    # A write that fails leaves the table, and the next writes work.
+    broken = rows(1, 2).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    for write in (store.replace, store.append):
+        with pytest.raises(Exception, match="made to fail"):
+            write(broken, "silver", "t")
+        assert store.version("silver", "t") == 4
+    seen = store.version("silver", "t")
+    small = store.read("silver", "t").where("id < 5")
+    store.append(rows(99), "silver", "t")
+    store.replace(small, "silver", "t", as_of=seen)
+    assert _ids(store.read("silver", "t")) == [0, 2, 4, 99]
+    assert _ids(store.restore("silver", "t", 2)) == list(range(12))
+    store.append(rows(50), "silver", "t")
+    assert _ids(store.read("silver", "t")) == [*range(12), 50]
+
+
+def test_parts_are_replaced_one_by_one(spark):
+    store = TableStore(spark, new_run_dir(spark, "parts"))
+    for day, n in (("2025-01-01", 3), ("2025-01-02", 4), ("2025-01-01", 1)):
+        assert store.replace_part(spark.range(n), "gold", "by_day", day=day).count() == n
+    assert sorted((str(r.day), r.id) for r in store.read("gold", "by_day").collect()) == [
+        ("2025-01-01", 0), *[("2025-01-02", i) for i in range(4)]]
+
+
+def test_scores_survive_append_sync_append_and_a_stopped_sync(spark, small_dir, monkeypatch):
+    model, lexicon = jobs.language_model(spark, small_dir), jobs.sentiment_lexicon(spark, small_dir)
+    store = TableStore(spark, new_run_dir(spark, "mixed"))
+    reviews = jobs.clean_reviews(spark, small_dir).where("review_id IS NOT NULL").limit(60).persist()
+
+    def table():
+        return store.read(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE, SENTIMENT_SCHEMA)
+
+    first = reviews.orderBy("review_id").limit(40).persist()
+    sent.append_review_sentiment(spark, first, store, model, lexicon)
+    edited = first.withColumn("processed_comments", F.concat("processed_comments", F.lit(" Terrible!")))
+    before = _sorted(table())
+    with monkeypatch.context() as m:
+        m.setattr(store, "replace", lambda *a: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            sent.sync_review_sentiment(spark, edited, store, model, lexicon)
+    assert _sorted(table()) == before
+    assert sent.sync_review_sentiment(spark, edited, store, model, lexicon).count() == 40
+    assert sent.append_review_sentiment(spark, reviews, store, model, lexicon).count() == 20
+    assert sent.append_review_sentiment(spark, reviews, store, model, lexicon).count() == 0
+    report = gold.review_label_counts(table())
+    assert report.agg(F.sum("total_reviews")).first()[0] == table().select("review_id").distinct().count() == 60
