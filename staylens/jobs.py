@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators import column_links, sentences, word_valences
 from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 from staylens.operators.text_analysis import analyze_text
-from staylens.plans import bronze, gold, reports, silver
+from staylens.plans import areas, bronze, dashboard, gold, pricing, reports, silver
 from staylens.plans import registry as reg
 from staylens.plans import sentiment as sent
 from staylens.schemas import SENTIMENT_SCHEMA
@@ -197,9 +198,10 @@ def detect_review_language(spark: SparkSession, src: str) -> DataFrame:
 
 
 def score_review_sentiment(spark: SparkSession, src: str) -> DataFrame:
-    """Lexicon score of every clean review's text (the English-only rule is applied by
-    :func:`analyze_review_text`)."""
-    return st.score_sentiment(clean_reviews(spark, src), "review_id", "processed_comments",
+    """Lexicon score of every clean review that is detected as English."""
+    reviews = clean_reviews(spark, src)
+    english = detect_review_language(spark, src).where("detected_lang = 'en'").select("review_id")
+    return st.score_sentiment(reviews.join(english, "review_id", "left_semi"), "review_id", "processed_comments",
                               sentiment_lexicon(spark, src))
 
 
@@ -324,6 +326,35 @@ def linked_host_groups(spark: SparkSession, src: str) -> DataFrame:
     return reg.linked_host_groups(clean_listings(spark, src), clean_registry(spark, src))
 
 
+def price_at_review(spark: SparkSession, src: str) -> DataFrame:
+    return pricing.price_at_review(clean_reviews(spark, src), listing_price_history(spark, src))
+
+
+def dashboard_totals(spark: SparkSession, src: str, store: TableStore | None = None) -> DataFrame:
+    scored = scored_reviews_table(spark, src, store)
+    report = gold.listings_report(clean_listings(spark, src), clean_registry(spark, src), scored)
+    return dashboard.dashboard_totals(report, scored)
+
+
+def dense_listing_areas(spark: SparkSession, src: str) -> DataFrame:
+    """Areas for two zoom levels of the heat map."""
+    listings = clean_listings(spark, src)
+    return areas.dense_areas(listings, 250).unionByName(areas.dense_areas(listings, 500))
+
+
+def extend_sentiment_lexicon(spark: SparkSession, src: str) -> DataFrame:
+    return word_valences.extend_lexicon(clean_reviews(spark, src), sentiment_lexicon(spark, src))
+
+
+def find_column_links(spark: SparkSession, src: str) -> DataFrame:
+    names = ["listings_raw", "reviews_raw", "str_reg_raw", "str_reg_earlier"]
+    return column_links.find_column_links({n: read_source(spark, src, n) for n in names})
+
+
+def split_review_sentences(spark: SparkSession, src: str) -> DataFrame:
+    return sentences.split_sentences(clean_reviews(spark, src), "processed_comments", "review_id")
+
+
 def review_count_reconciliation(spark: SparkSession, src: str) -> DataFrame:
     return reports.review_count_reconciliation(clean_listings(spark, src), clean_reviews(spark, src))
 

@@ -51,6 +51,35 @@ def recover_registry_matches(listings: DataFrame, registry: DataFrame) -> DataFr
         "listing_id", "str_license", "bare_number", "reg_id", "ward_number")
 
 
+def _one_shorter(c: Column) -> Column:
+    """The text itself and every text that is left when one of its characters is taken out."""
+    place = F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1)))
+    cut = F.transform(place, lambda i: F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, F.length(c))))
+    return F.array_distinct(F.array_append(cut, c))
+
+
+def suggest_licence_corrections(listings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered numbers that one inserted, deleted or replaced character makes of a listing's licence.
+
+    Two texts are one such edit apart only if they share a text of :func:`_one_shorter`, so these are
+    joined and only pairs that share one are compared. Each different licence is looked up once,
+    however many listings have it. Licences that are registered as they stand are left out.
+    """
+    numbers = registry.where("registration_number IS NOT NULL").select("registration_number", "ward_number")
+    length = F.length("registration_number")
+    shortest, longest = (numbers.select(x).scalar() for x in (F.min(length) - 1, F.max(length) + 1))
+    licences = listings.select("str_license").where(F.length("str_license").between(shortest, longest)).distinct()
+    unknown = licences.join(numbers, F.col("str_license") == F.col("registration_number"), "left_anti")
+    pairs = (unknown.select("str_license", F.explode(_one_shorter(F.col("str_license"))).alias("rest"))
+             .join(numbers.select("registration_number", "ward_number",
+                                  F.explode(_one_shorter(F.col("registration_number"))).alias("rest")), "rest")
+             .where(F.levenshtein("str_license", "registration_number", 1) == 1).drop("rest").distinct())
+    longer = F.length("str_license") - F.length("registration_number")
+    error = F.when(longer < 0, "missing").when(longer > 0, "extra").otherwise("wrong")
+    return listings.select("listing_id", "str_license").join(pairs, "str_license").select(
+        "listing_id", "str_license", "registration_number", "ward_number", error.alias("error"))
+
+
 def linked_host_groups(listings: DataFrame, registry: DataFrame) -> DataFrame:
     """Hosts that share registered licence numbers, directly or through other hosts.
 

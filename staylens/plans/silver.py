@@ -36,9 +36,13 @@ def latest_listing_per_id(raw: DataFrame) -> DataFrame:
 
 def silver_listings(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Clean listings: newest priced scrape per id with parsed price and date and a licence class."""
-    kept = latest_listing_per_id(raw)
+    return cleaned_listings(latest_listing_per_id(raw), strict)
+
+
+def cleaned_listings(rows: DataFrame, strict: bool = True) -> DataFrame:
+    """The clean form of each of the given raw listing rows, whose missing tokens are NULL."""
     c = F.col
-    return kept.select(
+    return rows.select(
         c("id").alias("listing_id"), "listing_url",
         vx.parse_date(c("last_scraped"), strict).alias("scraped_date"),
         "name", "host_id", "host_name", "host_since", "host_response_time",
