@@ -1,11 +1,12 @@
 import hashlib
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from staylens.llm.neighbours import nearest_neighbours
 from staylens.llm.quotations import rebuild_threads
-from staylens.llm.url_rules import judge
+from staylens.llm.url_rules import judge, mine_rules
 from staylens.llm.web_archive import header_field, page_of, read_records, record_bytes, write_archive
 
 
@@ -61,6 +62,43 @@ def test_unwanted_sites_are_blocked_in_large_tables(spark):
     assert {r.page_id for r in got.where("verdict = 'block'").collect()} == set(range(8))
 
 
+def test_long_repeated_urls_and_copies_of_a_table_are_judged_alike(spark):
+    # Made-up pages: one article of 60 words crawled four times, and a site whose pages are unwanted.
+    article = "http://news.test/" + "-".join("".join(chr(97 + int(d)) for d in str(i + 100)) for i in range(60))
+    urls = [article] * 4 + [f"http://bad.test/{w}" for w in "abcdef"] + [f"http://good{i % 9}.test/{i}" for i in range(44)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    copies = pages.select("*", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("copy")).select(
+        (F.col("page_id") + 1000 * F.col("copy")).alias("page_id"), "url")
+
+    def verdicts(pages):
+        marks = pages.select("page_id", (F.col("url").contains("bad") | (F.col("url") == article)).alias("unwanted"))
+        return {(r.host, r.path, r.verdict) for r in judge(pages, marks).collect()}
+
+    once = verdicts(pages)
+    assert verdicts(copies) == once
+    assert {host for host, _, verdict in once if verdict == "block"} == {"bad.test"}
+
+
+def test_mined_rules_equal_trying_all_combinations(spark):
+    random = np.random.default_rng(9)
+    rows = []
+    for url in range(120):
+        tokens = sorted({f"t{t}" for t in random.integers(0, 7, random.integers(1, 5))})
+        rows.append((url, tokens, bool({"t1", "t2"} <= set(tokens) or "t5" in tokens or random.random() < 0.1)))
+    got = mine_rules(spark.createDataFrame(rows, "url long, tokens array<string>, unwanted boolean"), least_support=0.03)
+    expected = {}
+    for size in range(1, 5):
+        for rule in combinations([f"t{i}" for i in range(7)], size):
+            marks = [unwanted for _, tokens, unwanted in rows if set(rule) <= set(tokens)]
+            n, hits = len(marks), sum(marks)
+            if hits >= 0.03 * len(rows) and hits >= 0.8 * n:
+                share, z = hits / n, 1.96
+                low = (share + z * z / (2 * n) - z * (share * (1 - share) / n + z * z / (4 * n * n)) ** 0.5) / (1 + z * z / n)
+                if low > 0.5:
+                    expected[rule] = round(share, 9)
+    assert expected and {tuple(r.tokens): round(r.confidence, 9) for r in got.collect()} == expected
+
+
 def test_neighbours_reach_the_recall_of_comparing_all(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 24))
