@@ -16,6 +16,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PRE_TOKEN_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                      r"""|\s+(?!\S)|\s+""")
 
+# The vocabulary's one special token, numbered after all others.
+END_OF_TEXT = "<|endoftext|>"
+
 # Words kept per Python worker; each takes about 200 bytes.
 CACHED_WORDS = 100_000
 
@@ -32,19 +35,22 @@ class Encoder:
 
     No pre-token holds a space after another character, so where every space is
     followed by a visible character each word has the same ids in any text.
-    Other texts are encoded whole. Strings of special tokens are ordinary text.
+    Other texts are encoded whole. ``END_OF_TEXT`` in a text gives its special token; only
+    ``ids_of`` reads it as ordinary text.
     """
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self._encoding = tiktoken.Encoding("corpus", pat_str=PRE_TOKEN_PATTERN,
-                                           mergeable_ranks=ranks, special_tokens={})
+                                           mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self._words = _Words(self.encode_whole)
         self.ids_of = self._encoding.encode_ordinary
         self.tokens = dict(zip(ranks.values(), ranks))
 
     def encode_whole(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:

@@ -204,6 +204,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                 "signature": [signature(x).tobytes() for x in sets]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    repeated = stage(sketches.groupBy(F.col("doc_id").alias("node")).count().where("count > 1").select("node"),
+                     "repeated-ids")
+    if not repeated.isEmpty():
+        # Of rows with one id, each different text is compared once.
+        texts = rows_without_keys(texts, repeated, "node").unionByName(
+            rows_with_keys(texts, repeated, "node").distinct())
     details = stage(rows_with_keys(texts, involved, "node").mapInPandas(
         full_sets, "node long, shingles binary, signature binary"), "shingle-sets")
     stars = members.where("node <> center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()

@@ -115,6 +115,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
                    group_documents: int = GROUP_DOCUMENTS, keep_ids: bool = True) -> DataFrame:
     """Every document's pieces with the sequence and offset where each one lies.
 
+    A sequence holds up to ``capacity`` ids. Where it is used, the rest is padded to ``capacity``,
+    except that a sequence whose length is a power of two needs no padding.
     Repeated rows are packed as documents of their own, and an empty table gives no
     rows. Columns other than ``doc_id`` and ``text`` are ignored.
     """

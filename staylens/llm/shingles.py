@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from zlib import crc32
-
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 SHINGLE_WORDS = 5
 SIGNATURE_HASHES = 160
@@ -34,7 +33,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))
     sums = np.full(len(words) - width + 1, width, np.uint64)
     for place in range(width):

@@ -2,8 +2,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from staylens.llm import near_dedup
 from staylens.llm.exact_dedup import keep_one_copy, text_classes
 from staylens.llm.near_dedup import keep_one_of_each_group, least_matches, near_duplicates
+from staylens.llm.shingles import shingle_set
 from staylens.operators.components import connected_components
 
 
@@ -101,3 +103,24 @@ def test_exact_copies_with_colliding_hashes(spark):
         kept = keep_one_copy(docs, **options).collect()
         assert sorted(r.doc_id for r in kept) == sorted(max(g) for g in groups.values())
     assert text_classes(docs.limit(0)).count() == 0
+
+
+def test_words_with_equal_short_hashes_stay_apart():
+    # These two words have the same CRC-32.
+    assert len(shingle_set("a b c d plumless a b c d buckeroo")) == 6
+
+
+def test_ids_repeated_many_times_are_compared_once(spark, monkeypatch):
+    compared = []
+    confirm = near_dedup._confirm
+
+    def watched(pairs, sketches, sets):
+        compared.append(sets.count())
+        return confirm(pairs, sketches, sets)
+
+    monkeypatch.setattr(near_dedup, "_confirm", watched)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " end")], "doc_id long, text string").crossJoin(spark.range(300))
+    got = near_dedup.near_duplicates(docs.drop("id"))
+    assert compared == [2]
+    assert got.count() == 600 and got.select("component_id").distinct().count() == 1

@@ -10,7 +10,7 @@ from staylens.llm.token_trees import EDIT_TYPE, TokenTree, _leaves, apply_edits,
 
 # Made-up fragments whose white space and marks meet in every order.
 FRAGMENTS = ["a", "b ", "  ", "\n", "\t", "'s", "The word", " x", "é", "12", ".", "!! ", " \n ", "\xa0",
-             "some longer text and more of it "]
+             "some longer text and more of it ", "<|endoftext|>"]
 
 
 def random_text(rng: random.Random, parts: int) -> str:
@@ -19,13 +19,12 @@ def random_text(rng: random.Random, parts: int) -> str:
 
 def reference_ids(text: str) -> list[int]:
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return t.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_equal_the_reference_tokenizer():
     rng = random.Random(1)
-    text = [random_text(rng, n) for n in (0, 1, 5, 60, 300)]
+    text = ["before <|endoftext|> after", *(random_text(rng, n) for n in (0, 1, 5, 60, 300))]
     for t in text:
         assert np.frombuffer(encoder(default_ranks_path()).encode(t), "<u4").tolist() == reference_ids(t)
 
