@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -84,12 +85,10 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Rows with an id and a finite, non-zero vector; of several lengths, those of the commonest."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
+    """Rows with an id and a finite, non-zero vector."""
+    return embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         "vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
         " AND exists(embedding, x -> x <> 0)")
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0))
 
 
 def _fit_probes(queries: DataFrame, vectors: DataFrame, rotations: Rotations, k: int) -> int:
@@ -162,9 +161,17 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
     axis in each table, and queries probe the nearest axes, as many as a sample of them
     needs to reach the target recall. Of equal vectors only the k + 1 smallest ids can be
     an answer, so only they are stored. A query that finds fewer than k probes all cells.
-    Vectors that are NULL, zero, or hold NULL or non-finite components take no part.
+    Vectors that are NULL, zero, or hold NULL or non-finite components take no part. Vectors of
+    different lengths, as different models give them, are searched apart.
     """
-    vectors = usable_vectors(embeddings)
+    usable, length = usable_vectors(embeddings), F.size("embedding")
+    lengths = [r.n for r in usable.select(length.alias("n")).distinct().collect()]
+    found = [_search_one_length(usable.where(length == n), queries, k) for n in sorted(lengths)]
+    nothing = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found, nothing)
+
+
+def _search_one_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     stored = stage(vectors.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                    .drop("copy"), "distinct-vectors")

@@ -117,6 +117,12 @@ def test_neighbours_reach_the_recall_of_comparing_all(spark):
         hits += len(set(found.vec_id) & set(np.lexsort((np.arange(600), -cosine.round(12)))[:5]))
     assert hits >= 0.9 * 60
     assert got[got.query_id == 100].sort_values("rank").vec_id.tolist() == [101, 102, 103, 104, 105]
+    # Vectors of another length are searched among themselves.
+    short = spark.createDataFrame([(2000 + i, [1.0, float(i)]) for i in range(8)], "vec_id long, embedding array<double>")
+    both = embeddings.where("vec_id < 20").unionByName(short)
+    mixed = nearest_neighbours(both, both.where("vec_id % 50 = 0")).toPandas()
+    assert mixed[mixed.query_id == 2000].sort_values("rank").vec_id.tolist() == [2001, 2002, 2003, 2004, 2005]
+    assert (mixed[mixed.query_id == 0].vec_id < 20).all() and len(mixed) == 10
     few = embeddings.where("vec_id < 3")
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 2
     assert nearest_neighbours(few.limit(0), few).count() == 0
