@@ -5,7 +5,8 @@ against the table's review ids, scores the rest and writes them once (so the
 anti join and the scoring run once). Existing rows are never updated or
 deleted, so an edited review keeps its first score. A run stopped before its
 write is complete leaves the table unchanged, and the rerun appends exactly the
-missing ids. :func:`sync_review_sentiment` is the job for a table
+missing ids. The table is bucketed by review id: a run shuffles the delivered
+reviews, never the stored ones. :func:`sync_review_sentiment` is the job for a table
 that must follow edits and removals instead.
 """
 
@@ -48,9 +49,9 @@ def append_review_sentiment(spark: SparkSession, reviews: DataFrame, store: Tabl
     """
     new = reviews.where(F.col("review_id").isNotNull())
     if store.exists(layer, name):
-        existing = store.read(layer, name, SENTIMENT_SCHEMA).select("review_id")
+        existing = store.read_bucketed(layer, name, "review_id", SENTIMENT_SCHEMA).select("review_id")
         new = unscored_reviews(new, existing)
-    return store.append(score_reviews(new, model, lexicon), layer, name)
+    return store.append(score_reviews(new, model, lexicon), layer, name, bucket_by="review_id")
 
 
 def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableStore,
@@ -64,7 +65,7 @@ def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableS
     (added, rescored or removed) and ``sentiment_label``, NULL when removed.
     """
     today = reviews.where(F.col("review_id").isNotNull())
-    stored = store.read(layer, name, SENTIMENT_SCHEMA)
+    stored = store.read_bucketed(layer, name, "review_id", SENTIMENT_SCHEMA)
     scores = stored.select("review_id", F.col("processed_comments").alias("__text"), "results",
                            "detected_lang", "sentiment_score", "sentiment_label")
     matched = today.join(scores, "review_id", "left")
@@ -79,7 +80,7 @@ def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableS
     log = store.append(changes, layer, f"{name}_changes")
     kept = matched.where(same).select(*SENTIMENT_COLUMNS)
     current = log.where(F.col("action") != "removed").select(*SENTIMENT_COLUMNS)
-    store.replace(kept.unionByName(current), layer, name)
+    store.replace(kept.unionByName(current), layer, name, bucket_by="review_id")
     return log.select("review_id", "action",
                       F.when(F.col("action") != "removed", F.col("sentiment_label")).alias("sentiment_label"))
 

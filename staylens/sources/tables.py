@@ -7,12 +7,17 @@ tables, because on a cluster it names storage that every executor shares.
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Schema of the session's catalog that describes bucketed data folders to Spark.
+BUCKETED_SCHEMA = "bucketed_folders"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or directory exists, asked of the path's own file system."""
@@ -57,6 +62,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def _buckets(path: str, column: str) -> int:
+    """The number of buckets by ``column`` in a data folder, 0 if it has none."""
+    found = re.search(rf"\.{re.escape(column)}\.(\d+)$", path)
+    return int(found[1]) if found else 0
+
+
+def _bucketed_name(path: str) -> str:
+    return f"{BUCKETED_SCHEMA}.folder_{re.sub('[^0-9A-Za-z]', '_', path.rsplit('/', 1)[1])}"
+
+
 class TableStore:
     """Tables of the bronze, silver and gold layers under one root path.
 
@@ -65,6 +80,10 @@ class TableStore:
     adds its log entry, which is one atomic step on any file system: a write that stops before it
     leaves the table as it was, and readers never see part of a write. Earlier versions stay
     readable; nothing is deleted.
+
+    A write with ``bucket_by`` files its rows by a hash of that column. The folder's name then ends
+    in the column and the number of buckets, so that any later session can join the table on the
+    column without shuffling it (:meth:`read_bucketed`).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -106,13 +125,52 @@ class TableStore:
         target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_log/{entry}")
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(target, False).close()
 
-    def _write(self, df: DataFrame, layer: str, name: str, action: str, base: int = 0, part: str = "") -> DataFrame:
+    def bucket_count(self, layer: str, name: str, column: str) -> int:
+        """Buckets of the table's folders; for a table without any, the session's shuffle partitions."""
+        for folder in reversed(self.folders(layer, name)):
+            if found := _buckets(folder, column):
+                return found
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _write(self, df: DataFrame, layer: str, name: str, action: str, base: int = 0, part: str = "",
+               bucket_by: str | None = None) -> DataFrame:
         folder = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        if bucket_by:
+            count = self.bucket_count(layer, name, bucket_by)
+            folder = f"{folder}.{bucket_by}.{count}"
         path = "/".join(filter(None, (self.path(layer, name), "data", part, folder)))
-        df.write.parquet(path)
+        if bucket_by:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {BUCKETED_SCHEMA}")
+            (df.repartition(count, bucket_by).write.bucketBy(count, bucket_by).format("parquet")
+             .option("path", path).saveAsTable(_bucketed_name(path)))
+        else:
+            df.write.parquet(path)
         self._log(layer, name, action, base, part, folder)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _bucketed_folder(self, path: str, column: str) -> DataFrame:
+        """A bucketed data folder through the catalog, the only place where Spark looks for buckets."""
+        table = _bucketed_name(path)
+        if not self.spark.catalog.tableExists(table):
+            columns = self.spark.read.parquet(path).schema.toDDL()
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {BUCKETED_SCHEMA}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+                           f"INTO {_buckets(path, column)} BUCKETS LOCATION '{path}'")
+        return self.spark.table(table)
+
+    def read_bucketed(self, layer: str, name: str, column: str, schema: T.StructType) -> DataFrame:
+        """The table's rows, laid out by ``column`` so that joins on it do not shuffle them.
+
+        That holds while all folders have equal buckets, as writes with ``bucket_by`` see to. Folders
+        written otherwise are read too, and Spark then shuffles the table.
+        """
+        folders = self.folders(layer, name)
+        plain = [path for path in folders if not _buckets(path, column)]
+        parts = [self._bucketed_folder(path, column) for path in folders if path not in plain]
+        if plain or not parts:
+            return self.read(layer, name, schema)
+        return reduce(DataFrame.unionAll, [part.select(*schema.fieldNames()) for part in parts])
+
     def read(self, layer: str, name: str, schema: T.StructType | None = None,
              version: int | None = None) -> DataFrame:
         """The table's rows, now or as of an earlier version; with ``schema``, exactly its columns."""
@@ -124,13 +182,14 @@ class TableStore:
             return reader.parquet(*folders)
         return reader.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
-    def replace(self, df: DataFrame, layer: str, name: str, as_of: int | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, layer: str, name: str, as_of: int | None = None,
+                bucket_by: str | None = None) -> DataFrame:
         """Make ``df`` the table's content and return it as stored; ``df`` may read the table.
 
         With ``as_of``, rows appended after that version stay beside ``df``.
         """
         base = self.version(layer, name) if as_of is None else as_of
-        return self._write(df, layer, name, "replace", base)
+        return self._write(df, layer, name, "replace", base, bucket_by=bucket_by)
 
     def replace_part(self, df: DataFrame, layer: str, name: str, **part: str) -> DataFrame:
         """Replace one partition (``column=value``) of the table, leaving the others alone.
@@ -140,9 +199,9 @@ class TableStore:
         (column, value), = part.items()
         return self._write(df, layer, name, "replace", self.version(layer, name), f"{column}={value}")
 
-    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, name: str, bucket_by: str | None = None) -> DataFrame:
         """Add rows, creating the table on first use; returns the added rows as stored."""
-        return self._write(df, layer, name, "append")
+        return self._write(df, layer, name, "append", bucket_by=bucket_by)
 
     def restore(self, layer: str, name: str, version: int) -> DataFrame:
         """Return the table to what it was at an earlier version; later versions stay readable too."""

@@ -170,7 +170,7 @@ def test_scores_survive_append_sync_append_and_a_stopped_sync(spark, small_dir,
     edited = first.withColumn("processed_comments", F.concat("processed_comments", F.lit(" Terrible!")))
     before = _sorted(table())
     with monkeypatch.context() as m:
-        m.setattr(store, "replace", lambda *a: (_ for _ in ()).throw(InterruptedError))
+        m.setattr(store, "replace", lambda *a, **options: (_ for _ in ()).throw(InterruptedError))
         with pytest.raises(InterruptedError):
             sent.sync_review_sentiment(spark, edited, store, model, lexicon)
     assert _sorted(table()) == before
@@ -179,3 +179,32 @@ def test_scores_survive_append_sync_append_and_a_stopped_sync(spark, small_dir,
     assert sent.append_review_sentiment(spark, reviews, store, model, lexicon).count() == 0
     report = gold.review_label_counts(table())
     assert report.agg(F.sum("total_reviews")).first()[0] == table().select("review_id").distinct().count() == 60
+
+
+def test_new_reviews_are_found_without_shuffling_the_stored_table(spark):
+    store = TableStore(spark, new_run_dir(spark, "buckets"))
+    rows = [spark.range(start, start + 100).selectExpr("id AS review_id", "'x' AS text") for start in (0, 100, 200)]
+    for part in rows[:2]:
+        store.append(part, "gold", "scores", bucket_by="review_id")
+    # A later session has an empty catalog and may shuffle into another number of partitions.
+    for table in spark.catalog.listTables("bucketed_folders"):
+        spark.sql(f"DROP TABLE bucketed_folders.{table.name}")
+    limit, partitions = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (limit, partitions)}
+    spark.conf.set(limit, -1)
+    spark.conf.set(partitions, 5)
+    try:
+        stored = store.read_bucketed("gold", "scores", "review_id", rows[0].schema)
+        delivered = rows[1].unionByName(rows[2])
+        new = sent.unscored_reviews(delivered, stored.select("review_id"))
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.count("Bucketed: true") == 2
+        assert _sorted(new) == _sorted(rows[2])
+        store.append(new, "gold", "scores", bucket_by="review_id")
+        store.append(rows[0], "gold", "scores")
+        for table in store.read("gold", "scores"), store.read_bucketed("gold", "scores", "review_id", rows[0].schema):
+            assert table.count() == 400
+        assert store.bucket_count("gold", "scores", "review_id") == int(before[partitions])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
