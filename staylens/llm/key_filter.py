@@ -27,14 +27,24 @@ def _mark(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, str]:
     return spread.withColumn(mark, F.coalesce(found, F.lit(False))).drop(piece), mark
 
 
+def rows_with_likely_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``keys`` and a few others, found without any shuffle of ``rows``."""
+    marked, mark = _mark(rows, keys, key)
+    return marked.where(mark).drop(mark)
+
+
+def rows_surely_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`rows_with_likely_keys` leaves out."""
+    marked, mark = _mark(rows, keys, key)
+    return marked.where(~F.col(mark)).drop(mark)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in the one-column table ``keys`` of distinct values."""
-    marked, mark = _mark(rows, keys, key)
-    return marked.where(mark).drop(mark).join(keys, key, "left_semi")
+    return rows_with_likely_keys(rows, keys, key).join(keys, key, "left_semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is NULL or not in the one-column table ``keys``."""
-    marked, mark = _mark(rows, keys, key)
-    return marked.where(~F.col(mark)).drop(mark).unionByName(
-        marked.where(mark).drop(mark).join(keys, key, "left_anti"))
+    return rows_surely_without_keys(rows, keys, key).unionByName(
+        rows_with_likely_keys(rows, keys, key).join(keys, key, "left_anti"))

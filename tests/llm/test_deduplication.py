@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from staylens.llm import near_dedup
-from staylens.llm.exact_dedup import keep_one_copy, text_classes
+from staylens.llm.exact_dedup import buckets_for, build_index, find_known_texts, keep_one_copy, text_classes
 from staylens.llm.near_dedup import keep_one_of_each_group, least_matches, near_duplicates
 from staylens.llm.shingles import shingle_set
 from staylens.operators.components import connected_components
@@ -105,6 +105,30 @@ def test_exact_copies_with_colliding_hashes(spark):
     assert text_classes(docs.limit(0)).count() == 0
 
 
+def test_a_later_delivery_reads_only_its_buckets(spark):
+    texts = [f"text {i % 60}" for i in range(90)]
+    index = build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bucket_keys=4)
+    sizes = [r["count"] for r in index.groupBy("depth", "bucket").count().collect()]
+    assert max(sizes) <= 4 and sum(sizes) == 60
+    assert index.select("depth").distinct().count() > 1
+
+    later = spark.createDataFrame([(100, "text 3"), (101, "text 70"), (102, None), (103, "text 40")],
+                                  "doc_id long, text string")
+    assert sorted(map(tuple, find_known_texts(later, index).collect())) == [(100, 63, 2), (103, 40, 1)]
+    read = buckets_for(later, index)
+    assert 1 <= read.select("depth", "bucket").distinct().count() <= 4 < len(sizes)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_of_repeated_rows_with_one_id_one_stays(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (2, "a", "y"), (None, "b", "z"), (None, "b", "z"),
+                                  (3, None, None)], "doc_id long, text string, text_copy string")
+    kept = keep_one_copy(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=repr) == [(2, "a", "y"), (3, None, None), (None, "b", "z")]
+
+
 def test_words_with_equal_short_hashes_stay_apart():
     # These two words have the same CRC-32.
     assert len(shingle_set("a b c d plumless a b c d buckeroo")) == 6
