@@ -30,9 +30,10 @@ def word_count(text: Column) -> Column:
 
 
 def quality_weight(text: Column) -> Column:
-    """A sampling weight from 0.1 to 1: the less of the text is marks and symbols, the higher."""
+    """A sampling weight from 0.1 to 1, in tenths: the less of the text is marks and symbols, the higher."""
     plain = F.length(F.translate(text, "!#$%&*|<>=+~^_@{}[]\\/", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 2 * F.try_divide(plain, F.length(text)) - 1), F.lit(0.1))
+    tenths = F.round(20 * F.try_divide(plain, F.length(text)) - 10)
+    return F.coalesce(F.greatest(F.lit(1.0), tenths), F.lit(1.0)) / 10
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
@@ -62,6 +63,15 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGH
                     F.least("limit", F.max("level").over(everything) * F.col("weight")).alias("target")))
 
 
+def _key_order(key: Column, weight_counts: Column, documents: Column) -> Column:
+    """The share of a source's documents expected to have smaller keys.
+
+    Keys of documents with equal weight are exponential; this is the mean of their distributions.
+    """
+    below = [F.element_at(weight_counts, tenths) * (1 - F.exp(-key * tenths / 10)) for tenths in range(1, 11)]
+    return sum(below[1:], below[0]) / documents
+
+
 def sampling_key(seed: int = 17) -> Column:
     """An exponential key divided by the quality weight; the smallest keys are drawn first.
 
@@ -86,23 +96,27 @@ def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
              most_epochs: float = MOST_EPOCHS, slot_documents: int = SLOT_DOCUMENTS) -> DataFrame:
-    """What each source contributes, from its documents' ``size`` and ``key``.
+    """What each source contributes, from its documents' ``size``, ``weight`` and ``key``.
 
     ``epochs`` copies of every document come first. The rest of the target takes the
     documents with keys below ``cutoff`` once more, and ``part`` words of the one at it.
     Running sums go over slots of the key order first, so no task orders a whole
-    source: only the slot in which the target is reached is ordered by document.
+    source: only the slot in which the target is reached is ordered by document. Slots hold about
+    ``slot_documents`` each, whatever the weights.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                          F.count("*").alias("documents"))
-    targets = source_targets(sources.drop("documents"), weights, most_epochs)
+                                          F.count("*").alias("documents"), F.array(*[
+                                              F.count_if(F.round(F.col("weight") * 10) == tenths)
+                                              for tenths in range(1, 11)]).alias("weight_counts"))
+    targets = source_targets(sources.select("source", "source_size"), weights, most_epochs)
     words = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     plan = (targets.alias("t").join(sources.alias("s"), F.expr("t.source <=> s.source"))
-            .select("t.*", F.ceil(F.col("documents") / slot_documents).alias("slots"))
+            .select("t.*", "documents", "weight_counts", F.ceil(F.col("documents") / slot_documents).alias("slots"))
             .withColumn("epochs", epochs)
             .withColumn("budget", words - F.col("epochs") * F.col("source_size")))
-    slot = F.floor((1 - F.exp(-F.col("key"))) * F.col("plan.slots")).cast("long")
+    slot = F.floor(_key_order(F.col("key"), F.col("plan.weight_counts"), F.col("plan.documents"))
+                   * F.col("plan.slots")).cast("long")
     drawn = _with_plan(sized, plan.where("budget > 0")).select("source", "key", "size", "plan.budget",
                                                                slot.alias("slot"))
     running = Window.partitionBy("source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -131,7 +145,8 @@ def _last_part(size: Column, key: Column) -> Column:
 
 def _sized(docs: DataFrame) -> DataFrame:
     return stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                             sampling_key().alias("key")), "document-sizes")
+                             quality_weight(F.col("text")).alias("weight"), sampling_key().alias("key")),
+                 "document-sizes")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.llm import mixing
 from staylens.llm.mixing import mix, mixed_documents, word_count
 from staylens.llm.quality import ACCEPT_SCORE, score_corpus, text_features, train
 
@@ -39,6 +40,16 @@ def test_mix_meets_the_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_slots_of_the_key_order_are_even_for_all_weights(spark):
+    # Nine of ten documents have the lowest weight, so their keys are ten times as large.
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, 10).otherwise(1).alias("tenths"),
+                                      ((F.xxhash64("id") % 10**6 + 10**6 + 0.5) / (2 * 10**6)).alias("uniform"))
+    keyed = rows.withColumn("key", -F.log("uniform") * 10 / F.col("tenths"))
+    counts = F.array(*map(F.lit, [18_000, 0, 0, 0, 0, 0, 0, 0, 0, 2_000]))
+    slots = keyed.groupBy(F.floor(20 * mixing._key_order(F.col("key"), counts, F.lit(20_000)))).count().collect()
+    assert len(slots) == 20 and all(850 < r["count"] < 1150 for r in slots)
+
+
 def test_held_out_documents_are_told_apart(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").select("doc_id", "quality")
     held_out = score_corpus(spark, small_dir).where("held_out").join(labels, "doc_id").collect()
