@@ -22,6 +22,9 @@ ACCEPT_SCORE = 0.7
 # Opponents drawn for each marked document, on average.
 PAIR_ROUNDS = 4
 
+# The accepting quantile is found to one part in this many of the marked documents.
+RANK_ACCURACY = 100_000
+
 # Characters whose shares of a text are features of their own, by group.
 CHARACTER_GROUPS = {
     "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -127,8 +130,9 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
              .where("low = high").select("doc_id", (F.col("low") == 1).alias("good")))
     features = in_small_batches(docs).select("doc_id", text_features("text").alias("features"))
     marked = stage(features.join(marks, "doc_id"), "quality-features")
-    pairs = preference_pairs(marked).select(
-        array_to_vector("difference").alias("difference"), "preferred").coalesce(8).persist()
+    # Read back from files, pairs come in as many parts as their size asks for.
+    pairs = stage(preference_pairs(marked), "preference-pairs").select(
+        array_to_vector("difference").alias("difference"), "preferred").persist()
     try:
         if pairs.isEmpty():
             return QualityModel((0.0,) * len(FEATURES), 0.0)
@@ -139,9 +143,10 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     model = QualityModel(tuple(map(float, fitted.coefficients)), 0.0)
     strengths = marked.select(model.strength(F.col("features")).alias("strength"), "good")
     bad, n = strengths.agg(F.sum((~F.col("good")).cast("long")), F.count("*")).first()
-    # Half way between the last rank that the bad documents fill and the next one.
-    quantile = min(1.0, max(0.0, (bad - 0.5) / max(1, n - 1)))
-    threshold = strengths.agg(F.percentile("strength", F.lit(quantile))).first()[0]
+    # Half way between the last rank that the bad documents fill and the next one, from a sketch of bounded size.
+    ranks = [(bad - 0.5) / n, min(1.0, (bad + 0.5) / n)]
+    below, above = strengths.agg(F.percentile_approx("strength", ranks, RANK_ACCURACY)).first()[0]
+    threshold = (below + above) / 2
     return QualityModel(model.weights, float(threshold))
 
 
