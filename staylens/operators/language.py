@@ -89,8 +89,9 @@ class LanguageModel:
         return self.weight_rows * (40 + 8 * len(self.languages)) <= MAX_BROADCAST_BYTES
 
     def weight_table(self) -> DataFrame:
-        """The weights, marked for broadcast when their size is within the bound."""
-        return F.broadcast(self.weights) if self.fits_broadcast else self.weights
+        """The weights by each trigram's CRC-32, marked for broadcast when their size is within the bound."""
+        coded = self.weights.withColumn("__code", F.crc32("trigram")).drop("trigram")
+        return F.broadcast(coded) if self.fits_broadcast else coded
 
 
 def _col_name(lang: str) -> str:
@@ -132,10 +133,16 @@ def language_scores(df: DataFrame, key: str, text_col: str, model: LanguageModel
     """Per key: the number of known trigrams and the summed weights of each language.
 
     Rows whose text has no known trigram are absent. One aggregation; its partial
-    step collapses each text's trigram rows before the shuffle.
+    step collapses each text's trigram rows before the shuffle. Known trigrams are three
+    ASCII characters, so texts are read byte by byte and trigrams compared as numbers: CRC-32
+    differs for any two different inputs of three bytes.
     """
-    tris = text_trigrams(df, text_col, key, cleaned=cleaned)
-    joined = tris.join(model.weight_table(), "trigram")
+    padded = F.concat(F.lit(" "), detection_text(F.col(text_col), cleaned), F.lit(" ")).cast("binary")
+    last = F.octet_length("__bytes") - 2
+    starts = df.select(key, padded.alias("__bytes")).select(
+        key, "__bytes", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))).alias("__at"))
+    tris = starts.select(key, F.crc32(F.substring("__bytes", F.col("__at"), F.lit(3))).alias("__code"))
+    joined = tris.join(model.weight_table(), "__code")
     return joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("known_trigrams"),
         *[F.sum(_col_name(lang)).alias(_col_name(lang)) for lang in model.languages])

@@ -1,9 +1,9 @@
 """Lexicon sentiment scoring with the rules of Hutto and Gilbert (ICWSM 2014).
 
-Each text is split into tokens. Every token carries its three preceding tokens,
-so the rules need no window: tokens are exploded, joined to the lexicon
-(a small, size-checked broadcast), adjusted by the rules and summed per text as
-scaled integers, which keeps the sum independent of row order.
+Each text is split into tokens, which are exploded and joined to the lexicon (a
+small, size-checked broadcast). A lexicon word finds its three preceding tokens by
+position in its text's token array, so the rules need no window. The adjusted valences are
+summed per text as scaled integers, which keeps the sum independent of row order.
 
 Rules for a lexicon word with valence v:
 
@@ -21,6 +21,8 @@ The sum S becomes S / sqrt(S^2 + 15), rounded to four places, in [-1, 1].
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
 NORMALIZE_ALPHA = 15.0
 DEGREE_DAMPING = (1.0, 0.95, 0.9)
 MAX_LEXICON_BYTES = 64 * 2**20
+PUNCTUATION = string.punctuation
 
 # Degree words that strengthen the following sentiment word.
 DEGREE_UP = (
@@ -55,13 +58,16 @@ NEGATIONS = (
 
 
 def tokens(text: Column) -> Column:
-    """Whitespace tokens; outer punctuation is stripped unless that leaves two or fewer
-    characters (so ':)' survives); single-character tokens are dropped."""
-    raw = F.split(text, "\\s+")
-    stripped = F.transform(raw, lambda t: F.when(
-        F.length(F.regexp_replace(t, "^\\p{Punct}+|\\p{Punct}+$", "")) > 2,
-        F.regexp_replace(t, "^\\p{Punct}+|\\p{Punct}+$", "")).otherwise(t))
-    return F.filter(stripped, lambda t: F.length(t) > 1)
+    """Whitespace tokens as written; single characters are dropped."""
+    return F.filter(F.split(text, "\\s+"), lambda t: F.length(t) > 1)
+
+
+def bare(token: Column) -> Column:
+    """The token without outer punctuation, unless that leaves two or fewer characters (so ':)' survives)."""
+    # Few tokens have any, and looking at both ends is much faster than trimming.
+    outer = F.substring(token, 1, 1).isin(*PUNCTUATION) | F.substring(token, -1, 1).isin(*PUNCTUATION)
+    inner = F.btrim(token, F.lit(PUNCTUATION))
+    return F.when(outer & (F.length(inner) > 2), inner).otherwise(token)
 
 
 def _is_caps(t: Column) -> Column:
@@ -80,41 +86,17 @@ def _sign(v: Column) -> Column:
     return F.when(v >= 0, F.lit(1.0)).otherwise(F.lit(-1.0))
 
 
-def shifted(toks: Column, by: int) -> Column:
-    """The tokens moved ``by`` places to the right, NULL-padded: element i is token i - by."""
-    pad = F.array(*[F.lit(None).cast("string")] * by)
-    return F.slice(F.concat(pad, toks), 1, F.greatest(F.size(toks), F.lit(0)))
-
-
-def positions(toks: Column) -> Column:
-    """0-based positions of the tokens (empty for no tokens)."""
-    n = F.size(toks)
-    return F.coalesce(F.when(n > 0, F.sequence(F.lit(0), n - 1)), F.array().cast("array<int>"))
-
-
-def token_contexts(df: DataFrame, key: str, text_col: str) -> DataFrame:
-    """One row per token with its position, three preceding tokens and text-level facts.
-
-    The token array is computed once in the generator's input, and the context
-    arrays are shifted copies of it zipped together (code-generated array
-    functions, linear in the tokens).
-    """
-    toks = tokens(F.col(text_col))
-    with_toks = df.select(
-        key, toks.alias("__toks"),
-        F.least(F.length(F.col(text_col)) - F.length(F.replace(F.col(text_col), F.lit("!"), F.lit(""))),
-                F.lit(MAX_EXCLAMATIONS)).alias("exclamations"))
-    facts = with_toks.select(
-        key, "exclamations", "__toks",
-        (F.exists("__toks", _is_caps) & ~F.forall("__toks", _is_caps)).alias("cap_diff"),
-        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"))
-    toks_col = F.col("__toks")
-    ctx = F.arrays_zip(positions(toks_col).alias("pos"), toks_col.alias("tok"),
-                       shifted(toks_col, 1).alias("p1"), shifted(toks_col, 2).alias("p2"),
-                       shifted(toks_col, 3).alias("p3"))
-    return facts.select(key, "exclamations", "cap_diff", "but_at",
-                        F.explode(ctx).alias("c")).select(
-        key, "exclamations", "cap_diff", "but_at", "c.*")
+def text_tokens(df: DataFrame, key: str, text_col: str) -> DataFrame:
+    """One row per token with its position, its text's token array and text-level facts."""
+    text, toks = F.col(text_col), F.col("__toks")
+    but_at = F.array_position(F.transform(toks, lambda t: F.lower(bare(t))), "but") - 1
+    facts = df.select(key, text_col, tokens(text).alias("__toks")).select(
+        key, "__toks",
+        F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
+                F.lit(MAX_EXCLAMATIONS)).alias("exclamations"),
+        F.forall(toks, _is_caps).alias("all_caps"),
+        F.when(F.lower(text).contains("but"), but_at).otherwise(-1).alias("but_at"))
+    return facts.select("*", F.posexplode(toks).alias("pos", "__written")).withColumn("tok", bare(F.col("__written")))
 
 
 def adjust_valences(hits: DataFrame, out: str = "__adjusted") -> DataFrame:
@@ -123,16 +105,17 @@ def adjust_valences(hits: DataFrame, out: str = "__adjusted") -> DataFrame:
     Each rule is its own projected column, so every step refers to the previous
     step by name and the generated code stays linear in the number of rules.
     """
-    cap_diff = F.col("cap_diff")
+    mixed = ~F.col("all_caps")
     v = F.col("__valence")
-    df = hits.withColumn("__v0", v + F.when(_is_caps(F.col("tok")) & cap_diff,
-                                            _sign(v) * CAPS_BOOST).otherwise(0.0))
+    before = {f"p{n}": bare(F.get("__toks", F.col("pos") - n)) for n in (1, 2, 3)}
+    df = hits.withColumns(before).withColumn(
+        "__v0", v + F.when(_is_caps(F.col("tok")) & mixed, _sign(v) * CAPS_BOOST).otherwise(0.0))
     prev = "__v0"
     for n, (k, damp) in enumerate(zip(("p1", "p2", "p3"), DEGREE_DAMPING), start=1):
         p, pv = F.col(k), F.col(prev)
         step = (F.when(_in(DEGREE_UP, p), DEGREE_STEP)
                 .when(_in(DEGREE_DOWN, p), -DEGREE_STEP).otherwise(0.0)) * _sign(pv)
-        step = step + F.when((step != 0) & _is_caps(p) & cap_diff, _sign(pv) * CAPS_BOOST).otherwise(0.0)
+        step = step + F.when((step != 0) & _is_caps(p) & mixed, _sign(pv) * CAPS_BOOST).otherwise(0.0)
         df = df.withColumn(f"__d{n}", pv + F.coalesce(step * damp, F.lit(0.0)))
         dv = F.col(f"__d{n}")
         turns = _negates(p) & ~((dv < 0) & F.array_contains("__negative_negations", F.lower(p)))
@@ -162,16 +145,17 @@ def lexicon_table(lexicon: DataFrame) -> DataFrame:
                           F.array(*map(F.lit, negations)).cast("array<string>").alias("__negative_negations"))
 
 
-def fits_broadcast(lex: DataFrame) -> bool:
-    """Whether a table of :func:`lexicon_table` is small enough for every task to hold."""
+def broadcast_lexicon(lexicon: DataFrame) -> DataFrame:
+    """:func:`lexicon_table`, marked for broadcast when it is small enough for every task to hold."""
+    lex = lexicon_table(lexicon)
     size = lex.agg(F.sum(F.coalesce(F.octet_length("__word"), F.lit(0)) + 200)).first()[0]
-    return (size or 0) <= MAX_LEXICON_BYTES
+    return F.broadcast(lex) if (size or 0) <= MAX_LEXICON_BYTES else lex
 
 
 def sentiment_sums(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """Per key with at least one lexicon word: the scaled sum and the exclamation count."""
-    ctx = token_contexts(df, key, text_col)
-    hits = adjust_valences(ctx.join(lexicon, F.lower(F.col("tok")) == F.col("__word")))
+    words = text_tokens(df, key, text_col)
+    hits = adjust_valences(words.join(lexicon, F.lower(F.col("tok")) == F.col("__word")))
     return hits.groupBy(key).agg(F.sum(scaled_valence(F.col("__adjusted"))).alias("__sum"),
                                  F.max("exclamations").alias("__excl"))
 
@@ -188,8 +172,7 @@ def compound(scaled_sum: Column, exclamations: Column) -> Column:
 def score_sentiment(df: DataFrame, key: str, text_col: str, lexicon: DataFrame) -> DataFrame:
     """(key, sentiment_score) for every row with a non-null key; 0.0 without lexicon words."""
     keyed = df.where(F.col(key).isNotNull()).select(key, text_col)
-    lex = lexicon_table(lexicon)
-    sums = sentiment_sums(keyed, key, text_col, F.broadcast(lex) if fits_broadcast(lex) else lex)
+    sums = sentiment_sums(keyed, key, text_col, broadcast_lexicon(lexicon))
     out = keyed.join(sums, key, "left")
     return out.select(key, F.coalesce(compound(F.col("__sum"), F.col("__excl")), F.lit(0.0))
                       .alias("sentiment_score"))

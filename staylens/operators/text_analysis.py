@@ -1,16 +1,13 @@
-"""Language, sentiment score and label for each text, in one pass.
+"""Language, sentiment score and label for each text.
 
-Detection and scoring share a single explode: each text becomes one array of
-trigram elements and token elements. Both model tables are joined with left
-outer joins while they are small enough to broadcast, and one aggregation per key
-sums the language weights and the sentiment valences together. The per-key
-result is joined back to the input once. Only English texts keep their score;
-every other language gets exactly 0.0.
+Detection sums the trigram weights per key and scoring the lexicon valences, each by
+its own small rows; both sums are then joined to the input. Only English texts keep
+their score; every other language gets exactly 0.0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_too_short
@@ -19,29 +16,13 @@ from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 
 
-def _element_arrays(tris: Column, toks: Column) -> tuple[Column, Column]:
-    """Trigram and token elements of one struct type, built with code-generated
-    array functions (no per-element lambda): token elements carry their position
-    and the three preceding tokens."""
-    none = F.lit(None).cast("string")
-    m, n = F.size(tris), F.size(toks)
-    trigram_elems = F.arrays_zip(
-        tris.alias("trigram"), F.array_repeat(none, m).alias("tok"),
-        F.array_repeat(F.lit(None).cast("int"), m).alias("pos"), F.array_repeat(none, m).alias("p1"),
-        F.array_repeat(none, m).alias("p2"), F.array_repeat(none, m).alias("p3"))
-    token_elems = F.arrays_zip(
-        F.array_repeat(none, n).alias("trigram"), toks.alias("tok"), st.positions(toks).alias("pos"),
-        st.shifted(toks, 1).alias("p1"), st.shifted(toks, 2).alias("p2"), st.shifted(toks, 3).alias("p3"))
-    return trigram_elems, token_elems
-
-
 def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel,
                  lexicon: DataFrame, min_chars: int = 3, cleaned: bool = False) -> DataFrame:
     """The input rows with a non-null key, plus results (lang, score), detected_lang,
     sentiment_score and sentiment_label.
 
     Text that is NULL or shorter than ``min_chars`` non-whitespace characters is
-    ('unknown', 0.0): it has no per-key row, so the left join leaves it NULL.
+    ('unknown', 0.0): it has no per-key rows, so the left joins leave it NULL.
     ``key`` must be unique among the input rows; ``cleaned`` says the text is
     already cleaned as the silver reviews are.
     """
@@ -49,47 +30,12 @@ def analyze_text(df: DataFrame, key: str, text_col: str, model: lg.LanguageModel
     short = is_too_short(F.col(text_col), min_chars)
     work = keyed.where(~short).select(key, text_col)
 
-    prepared = work.select(key, text_col, st.tokens(F.col(text_col)).alias("__toks"))
-    staged = prepared.select(
-        key,
-        F.least(F.length(F.col(text_col))
-                - F.length(F.replace(F.col(text_col), F.lit("!"), F.lit(""))),
-                F.lit(st.MAX_EXCLAMATIONS)).alias("exclamations"),
-        (F.exists("__toks", st._is_caps) & ~F.forall("__toks", st._is_caps)).alias("cap_diff"),
-        (F.array_position(F.transform("__toks", F.lower), "but") - 1).alias("but_at"),
-        "__toks",
-        lg.trigram_array(lg.detection_text(F.col(text_col), cleaned)).alias("__tris"))
-    trigram_elems, token_elems = _element_arrays(F.col("__tris"), F.col("__toks"))
-    exploded = staged.select(
-        key, "exclamations", "cap_diff", "but_at",
-        F.explode(F.concat(trigram_elems, token_elems)).alias("e"),
-    ).select(key, "exclamations", "cap_diff", "but_at", "e.*")
-
-    weights = model.weights.withColumn("__known", F.lit(1))
-    lex = st.lexicon_table(lexicon)
-    in_lexicon = F.lower(F.col("tok")) == F.col("__word")
-    if model.fits_broadcast and st.fits_broadcast(lex):
-        joined = (exploded.join(F.broadcast(weights), "trigram", "left")
-                  .join(F.broadcast(lex), in_lexicon, "left")
-                  .where(F.col("__known").isNotNull() | F.col("__valence").isNotNull()))
-    else:
-        # In shuffled joins the elements of the other kind would all meet under a NULL key.
-        joined = (exploded.where("trigram IS NOT NULL").join(weights, "trigram").unionByName(
-            exploded.where("tok IS NOT NULL").join(lex, in_lexicon), allowMissingColumns=True))
-    joined = st.adjust_valences(joined)
-    scaled = st.scaled_valence(F.col("__adjusted"))
-    wcols = [lg._col_name(lang) for lang in model.languages]
-    sums = joined.groupBy(key).agg(
-        F.count("__known").alias("known_trigrams"),
-        *[F.sum(c).alias(c) for c in wcols],
-        F.sum(F.when(F.col("__valence").isNotNull(), scaled)).alias("__sum"),
-        F.max("exclamations").alias("__excl"))
-    per_key = sums.select(
-        key,
-        F.when(F.col("known_trigrams") > 0, lg.best_language(sums, model)).alias("__lang"),
-        st.compound(F.coalesce(F.col("__sum"), F.lit(0)), F.col("__excl")).alias("__score"))
+    trigrams = lg.language_scores(work, key, text_col, model, cleaned)
+    langs = trigrams.select(key, lg.best_language(trigrams, model).alias("__lang"))
+    valences = st.sentiment_sums(work, key, text_col, st.broadcast_lexicon(lexicon))
+    scores = valences.select(key, st.compound(F.col("__sum"), F.col("__excl")).alias("__score"))
 
-    out = keyed.join(per_key, key, "left")
+    out = keyed.join(langs, key, "left").join(scores, key, "left")
     out = out.withColumn("detected_lang", F.coalesce(F.col("__lang"), F.lit(lg.UNKNOWN)))
     score = F.when(F.col("detected_lang") == "en",
                    F.coalesce(F.col("__score"), F.lit(0.0))).otherwise(F.lit(0.0))

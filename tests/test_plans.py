@@ -1,6 +1,7 @@
 """Plan shapes: no Python evaluation in the text pass, no cartesian products, pruned scans."""
 
 from staylens import jobs
+from staylens.operators.language import language_scores
 from staylens.operators.text_analysis import analyze_text
 from staylens.plans import gold
 
@@ -18,6 +19,18 @@ def test_text_pass_stays_in_the_jvm(spark, small_dir):
         assert node not in plan
 
 
+def test_detection_compares_trigrams_as_numbers(spark, small_dir):
+    model = jobs.language_model(spark, small_dir)
+    texts = spark.createDataFrame([(1, "the guest house"), (2, "la maison"), (3, "")], "k long, t string")
+    scores = language_scores(texts, "k", "t", model)
+    plan = _plan(scores)
+    assert "crc32" in plan and "regexp_extract_all" not in plan
+    known = {r[0] for r in model.weights.select("trigram").collect()}
+    expected = {r.k: n for r in texts.collect()
+                if (n := sum(f" {r.t} "[i:i + 3] in known for i in range(len(r.t))))}
+    assert {r.k: r.known_trigrams for r in scores.collect()} == expected
+
+
 def test_report_plan(spark, small_dir):
     report = gold.listings_report(jobs.clean_listings(spark, small_dir), jobs.clean_registry(spark, small_dir))
     plan = _plan(report)
