@@ -26,6 +26,13 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Plans that a test looks at must not read what an earlier test has persisted."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

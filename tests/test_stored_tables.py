@@ -188,14 +188,15 @@ def test_new_reviews_are_found_without_shuffling_the_stored_table(spark):
         store.append(part, "gold", "scores", bucket_by="review_id")
     # A later session has an empty catalog and may shuffle into another number of partitions.
     for table in spark.catalog.listTables("bucketed_folders"):
-        spark.sql(f"DROP TABLE bucketed_folders.{table.name}")
+        if not table.isTemporary:
+            spark.sql(f"DROP TABLE bucketed_folders.{table.name}")
     limit, partitions = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions"
     before = {name: spark.conf.get(name) for name in (limit, partitions)}
     spark.conf.set(limit, -1)
     spark.conf.set(partitions, 5)
     try:
         stored = store.read_bucketed("gold", "scores", "review_id", rows[0].schema)
-        delivered = rows[1].unionByName(rows[2])
+        delivered = spark.range(100, 300).selectExpr("id AS review_id", "'x' AS text")
         new = sent.unscored_reviews(delivered, stored.select("review_id"))
         plan = new._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and plan.count("Bucketed: true") == 2
@@ -208,3 +209,13 @@ def test_new_reviews_are_found_without_shuffling_the_stored_table(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_stored_reviews_are_scored_without_shuffling_their_texts(spark, small_dir):
+    model, lexicon = jobs.language_model(spark, small_dir), jobs.sentiment_lexicon(spark, small_dir)
+    store = TableStore(spark, new_run_dir(spark, "scoring"))
+    reviews = sent.store_reviews(store, jobs.clean_reviews(spark, small_dir))
+    sent.append_review_sentiment(spark, reviews.where("review_id % 3 = 0"), store, model, lexicon)
+    scored = store.read_bucketed(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE, "review_id").select("review_id")
+    plan = sent.score_reviews(sent.unscored_reviews(reviews, scored), model, lexicon)._jdf.queryExecution()
+    assert "Exchange hashpartitioning" not in plan.executedPlan().toString()
