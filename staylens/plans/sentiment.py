@@ -76,10 +76,10 @@ def sync_review_sentiment(spark: SparkSession, reviews: DataFrame, store: TableS
                            "detected_lang", "sentiment_score", "sentiment_label")
     matched = today.join(scores, "review_id", "left")
     same = F.col("__text").eqNullSafe(F.col("processed_comments")) & F.col("results").isNotNull()
-    stale = matched.where(~same)
-    scored = score_reviews(stale.select(*today.columns), model, lexicon)
-    actions = stale.select("review_id", F.when(F.col("results").isNull(), "added")
-                           .otherwise("rescored").alias("action"))
+    action = F.when(F.col("results").isNull(), "added").otherwise("rescored").alias("action")
+    stale = store_reviews(store, matched.where(~same).select(*today.columns, action), f"{name}_stale")
+    scored = score_reviews(stale.drop("action"), model, lexicon)
+    actions = stale.select("review_id", "action")
     removed = stored.join(today, "review_id", "left_anti").select(
         *SENTIMENT_COLUMNS, F.lit("removed").alias("action"))
     changes = scored.join(actions, "review_id").select(*SENTIMENT_COLUMNS, "action").unionByName(removed)
