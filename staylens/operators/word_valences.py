@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.sources.tables import cut
+from staylens.sources.tables import TableStore, new_run_dir
 
 HIGHEST = 4.0
 
@@ -19,27 +19,38 @@ def extend_lexicon(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     its rated words on average, and a word as good as its reviews are beyond the usual one. Words
     that are in no such review learn from those rated before them, round by round, until no further word is
     reached; the rest have NULL.
+
+    Each review's words are stored once as a list, laid out by review, so a round shuffles neither
+    the lists nor single words but only sums per word.
     """
+    store = TableStore(reviews.sparkSession, new_run_dir(reviews.sparkSession, "word-valences"))
+
+    def by_review(df: DataFrame, name: str) -> DataFrame:
+        store.replace(df, "silver", name, bucket_by="review")
+        return store.read_bucketed("silver", name, "review")
+
     text = F.translate("processed_comments", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     found = F.array_distinct(F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0)))
     numbered = reviews.select(F.monotonically_increasing_id().alias("review"), found.alias("tokens"))
-    words = cut(numbered.select("review", F.explode("tokens").alias("token")))
+    lists = by_review(numbered, "review_words")
+    words = lists.select("review", F.explode("tokens").alias("token"))
 
     rated = lexicon.groupBy(F.lower("token").alias("token")).agg(F.avg("valence").alias("known"))
     held_out = F.col("known").isNotNull() & (F.length("token") % 2 == 0)
-    table = cut(words.groupBy("token").agg(F.count(F.lit(1)).alias("review_count")).join(rated, "token", "left").select(
+    table = store.replace(words.groupBy("token").agg(F.count(F.lit(1)).alias("review_count")).join(rated, "token", "left").select(
         "token", "review_count", held_out.alias("held_out"), F.when(~held_out, F.col("known")).alias("known"),
-        F.lit(None).cast("double").alias("learned")))
+        F.lit(None).cast("double").alias("learned")), "gold", "word_valences")
     reached = -1
     while (linked := table.where("known IS NOT NULL OR learned IS NOT NULL").count()) > reached:
         reached = linked
-        valued = words.join(table.select("token", "known", "learned"), "token")
-        tones = cut(valued.groupBy("review").agg(F.coalesce(F.avg("known"), F.avg("learned")).alias("tone"))
-                    .where("tone IS NOT NULL"))
+        rated_words = table.where("known IS NOT NULL OR learned IS NOT NULL").select("token", "known", "learned")
+        tones = by_review(words.join(rated_words, "token").groupBy("review").agg(
+            F.coalesce(F.avg("known"), F.avg("learned")).alias("tone")), "review_tones")
         usual = tones.agg(F.coalesce(F.avg("tone"), F.lit(0.0))).first()[0]
         # Counting one more, usual review keeps rare words near 0.
-        heard = words.join(tones, "review").groupBy("token").agg(
+        heard = lists.join(tones, "review").select("tone", F.explode("tokens").alias("token")).groupBy("token").agg(
             (F.sum(F.col("tone") - usual) / (F.count(F.lit(1)) + 1)).alias("heard"))
-        table = cut(table.join(heard, "token", "left").withColumn("learned", F.coalesce("learned", "heard")).drop("heard"))
+        table = store.replace(table.join(heard, "token", "left").withColumn(
+            "learned", F.coalesce("learned", "heard")).drop("heard"), "gold", "word_valences")
     learned = F.when(F.abs("learned") > HIGHEST, F.signum("learned") * HIGHEST).otherwise(F.col("learned"))
     return table.select("token", "review_count", "held_out", F.coalesce("known", learned).alias("learned_valence"))

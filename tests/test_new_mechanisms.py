@@ -185,3 +185,19 @@ def test_burst_gap_is_seven_days(spark):
     rows = [(1, i, 5, day + dt.timedelta(d)) for i, d in enumerate((0, 7, 14, 22, 29, 36, 60))]
     df = spark.createDataFrame(rows, "listing_id long, id long, reviewer_id long, day date")
     assert rows_of(bursts.review_bursts(df)) == _brute_bursts(rows) and len(_brute_bursts(rows)) == 2
+
+
+def test_learning_valences_writes_no_uncompressed_checkpoints(spark, small_dir):
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    from staylens.operators import word_valences
+
+    # Made-up reviews.
+    reviews = spark.createDataFrame([("good quiet flat",), ("bad loud flat",), (None,)], "processed_comments string")
+    lexicon = spark.createDataFrame([("bad", -3.0), ("good", 3.0), ("fun", 2.0)], "token string, valence double")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    learned = {r.token: r.learned_valence for r in word_valences.extend_lexicon(reviews, lexicon).collect()}
+    assert learned.keys() == {"good", "quiet", "flat", "bad", "loud"} and learned["bad"] == -3.0
+    assert set(folder.glob("rdd-*")) == before
