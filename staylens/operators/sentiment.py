@@ -22,6 +22,8 @@ The sum S becomes S / sqrt(S^2 + 15), rounded to four places, in [-1, 1].
 from __future__ import annotations
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ NORMALIZE_ALPHA = 15.0
 DEGREE_DAMPING = (1.0, 0.95, 0.9)
 MAX_LEXICON_BYTES = 64 * 2**20
 PUNCTUATION = string.punctuation
+OTHER_WHITESPACE = "\t\n\x0b\f\r"
 
 # Degree words that strengthen the following sentiment word.
 DEGREE_UP = (
@@ -59,15 +62,18 @@ NEGATIONS = (
 
 def tokens(text: Column) -> Column:
     """Whitespace tokens as written; single characters are dropped."""
-    return F.filter(F.split(text, "\\s+"), lambda t: F.length(t) > 1)
+    # Splitting at one character needs no regular expression; the empty strings between two spaces are dropped too.
+    others = reduce(or_, [text.contains(c) for c in OTHER_WHITESPACE])
+    return F.filter(F.when(others, F.split(text, "\\s+")).otherwise(F.split(text, " ")), lambda t: F.length(t) > 1)
 
 
 def bare(token: Column) -> Column:
     """The token without outer punctuation, unless that leaves two or fewer characters (so ':)' survives)."""
-    # Few tokens have any, and looking at both ends is much faster than trimming.
+    # Few tokens have any, and looking at both ends is much faster than trimming. The inner condition stands
+    # by itself, or Spark would trim every token before it looks.
     outer = F.substring(token, 1, 1).isin(*PUNCTUATION) | F.substring(token, -1, 1).isin(*PUNCTUATION)
     inner = F.btrim(token, F.lit(PUNCTUATION))
-    return F.when(outer & (F.length(inner) > 2), inner).otherwise(token)
+    return F.when(outer, F.when(F.length(inner) > 2, inner).otherwise(token)).otherwise(token)
 
 
 def _is_caps(t: Column) -> Column:
@@ -75,7 +81,7 @@ def _is_caps(t: Column) -> Column:
 
 
 def _in(words: tuple[str, ...], t: Column) -> Column:
-    return F.array_contains(F.array(*[F.lit(w) for w in words]), F.lower(t))
+    return F.lower(t).isin(*words)
 
 
 def _negates(t: Column) -> Column:

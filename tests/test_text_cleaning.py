@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from staylens.functions import text as tx
+from staylens.operators import sentiment as st
 from staylens.plans import silver
 
 # Made-up review comments, with the cleaned text each should give (None when dropped).
@@ -54,3 +56,25 @@ def test_cleaned_text_laws(spark, odd_dir):
     bad = df.where(p.rlike("[^\\x00-\\x7F]") | p.startswith(" ") | p.endswith(" ") | p.rlike("<[^>]+>"))
     assert bad.count() == 0
     assert df.count() == df.select("review_id").distinct().count()
+
+
+# Made-up comments: spaces, markup and accents at the ends, next to each other and alone.
+SPACED = ["plain text", " a é b ", "a<br>  b", "<p>a</p>", "é", "  ", "", "a < b", "a  b", "\ta \n b\r\n", None]
+
+
+def test_patterns_run_only_on_comments_that_can_match(spark):
+    c = F.col("c")
+    df = spark.createDataFrame([(t,) for t in SPACED], "c string")
+    whole_chain = tx.collapse_spaces(tx.strip_non_ascii(tx.strip_html(c)))
+    cleaned = df.select("c", tx.clean_comment(c).alias("cleaned"), whole_chain.alias("expected"))
+    assert cleaned.where(~F.col("cleaned").eqNullSafe(F.col("expected"))).collect() == []
+    plan = df.select(tx.clean_comment(c))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN Contains(c" in plan
+
+
+def test_tokens_are_split_at_any_whitespace(spark):
+    df = spark.createDataFrame([(t,) for t in SPACED[:-1] + ["one\x0btwo\fthree  four five\tsix x", " so  good "]], "c string")
+    for row in df.select("c", st.tokens(F.col("c")).alias("toks")).collect():
+        assert row.toks == [t for t in row.c.split() if len(t) > 1]
+    plan = df.select(st.tokens(F.col("c")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(c#" in plan and "ELSE split" in plan
