@@ -68,4 +68,5 @@ def drop_reason(raw: Column, cleaned: Column, single_line_only: bool = False) ->
 
 def is_too_short(c: Column, min_chars: int = 3) -> Column:
     """NULL text, or fewer than ``min_chars`` characters once all whitespace is removed."""
-    return c.isNull() | (F.length(F.regexp_replace(c, "\\s", "")) < min_chars)
+    # Found within the first few characters of most texts, where removing whitespace would rewrite them all.
+    return c.isNull() | ~c.rlike(f"(?:\\S\\s*+){{{min_chars}}}")

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ UNKNOWN = "unknown"
 # per distinct trigram of cleaned ASCII text and 8 bytes per language in each, so it is
 # bounded by the alphabet, not by the data; beyond the bound the join is shuffled instead.
 MAX_BROADCAST_BYTES = 128 * 2**20
+TRIGRAMS_PER_ROW = 4
 
 
 def trigram_array(prepared: Column) -> Column:
@@ -132,20 +135,33 @@ def language_scores(df: DataFrame, key: str, text_col: str, model: LanguageModel
                     cleaned: bool = False) -> DataFrame:
     """Per key: the number of known trigrams and the summed weights of each language.
 
-    Rows whose text has no known trigram are absent. One aggregation; its partial
-    step collapses each text's trigram rows before the shuffle. Known trigrams are three
-    ASCII characters, so texts are read byte by byte and trigrams compared as numbers: CRC-32
-    differs for any two different inputs of three bytes.
+    Rows whose text has no known trigram are absent. Known trigrams are three ASCII characters, so
+    texts are read byte by byte and trigrams compared as numbers: CRC-32 differs for any two
+    different inputs of three bytes. While the weights are broadcast, a row looks up several
+    neighbouring trigrams and adds up their weights itself, so that the aggregation, the dearest
+    step, gets fewer rows.
     """
+    per_row = TRIGRAMS_PER_ROW if model.fits_broadcast else 1
     padded = F.concat(F.lit(" "), detection_text(F.col(text_col), cleaned), F.lit(" ")).cast("binary")
     last = F.octet_length("__bytes") - 2
-    starts = df.select(key, padded.alias("__bytes")).select(
-        key, "__bytes", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))).alias("__at"))
-    tris = starts.select(key, F.crc32(F.substring("__bytes", F.col("__at"), F.lit(3))).alias("__code"))
-    joined = tris.join(model.weight_table(), "__code")
-    return joined.groupBy(key).agg(
-        F.count(F.lit(1)).alias("known_trigrams"),
-        *[F.sum(_col_name(lang)).alias(_col_name(lang)) for lang in model.languages])
+    rows = df.select(key, padded.alias("__bytes")).select(
+        key, "__bytes", F.explode(F.when(last > 0, F.sequence(F.lit(1), last, F.lit(per_row)))).alias("__at"))
+    columns = [_col_name(lang) for lang in model.languages]
+    # The last row of a text may reach beyond its end; what lies there has no code and matches nothing.
+    rows = rows.select(key, *[F.when(F.col("__at") + n <= last, F.crc32(F.substring(
+        "__bytes", F.col("__at") + n, F.lit(3)))).alias(f"__code{n}") for n in range(per_row)])
+    for n in range(per_row):
+        weights = model.weight_table().select(F.col("__code").alias(f"__known{n}"),
+                                              *[F.col(c).alias(f"{c}{n}") for c in columns])
+        rows = rows.join(weights, F.col(f"__code{n}") == F.col(f"__known{n}"), "left")
+
+    def total(values: list[Column]) -> Column:
+        return F.sum(reduce(add, [F.coalesce(v, F.lit(0)) for v in values]))
+
+    sums = rows.groupBy(key).agg(
+        total([F.col(f"__known{n}").isNotNull().cast("bigint") for n in range(per_row)]).alias("known_trigrams"),
+        *[total([F.col(f"{c}{n}") for n in range(per_row)]).alias(c) for c in columns])
+    return sums.where(F.col("known_trigrams") > 0)
 
 
 def best_language(scores: DataFrame, model: LanguageModel) -> Column:

@@ -38,6 +38,8 @@ NORMALIZE_ALPHA = 15.0
 DEGREE_DAMPING = (1.0, 0.95, 0.9)
 MAX_LEXICON_BYTES = 64 * 2**20
 PUNCTUATION = string.punctuation
+# The same characters as ranges, each with the first character after it.
+PUNCTUATION_RANGES = (("!", "0"), (":", "A"), ("[", "a"), ("{", "\x7f"))
 OTHER_WHITESPACE = "\t\n\x0b\f\r"
 
 # Degree words that strengthen the following sentiment word.
@@ -67,11 +69,25 @@ def tokens(text: Column) -> Column:
     return F.filter(F.when(others, F.split(text, "\\s+")).otherwise(F.split(text, " ")), lambda t: F.length(t) > 1)
 
 
-def bare(token: Column) -> Column:
-    """The token without outer punctuation, unless that leaves two or fewer characters (so ':)' survives)."""
+def _starts_with_punctuation(t: Column) -> Column:
+    """Whether the first character is in PUNCTUATION; comparing needs neither a substring nor a set."""
+    small_letter = (t >= "a") & (t < "{")
+    return ~small_letter & reduce(or_, [(t >= first) & (t < end) for first, end in PUNCTUATION_RANGES])
+
+
+def bare(token: Column, every_token: bool = False) -> Column:
+    """The token without outer punctuation, unless that leaves two or fewer characters (so ':)' survives).
+
+    ``every_token`` chooses a test that is twice as fast but makes more code. It is for the one step
+    that sees every token; used everywhere, it would make methods too long for the JVM to compile.
+    """
     # Few tokens have any, and looking at both ends is much faster than trimming. The inner condition stands
     # by itself, or Spark would trim every token before it looks.
-    outer = F.substring(token, 1, 1).isin(*PUNCTUATION) | F.substring(token, -1, 1).isin(*PUNCTUATION)
+    last = F.substring(token, -1, 1)
+    if every_token:
+        outer = _starts_with_punctuation(token) | _starts_with_punctuation(last)
+    else:
+        outer = F.substring(token, 1, 1).isin(*PUNCTUATION) | last.isin(*PUNCTUATION)
     inner = F.btrim(token, F.lit(PUNCTUATION))
     return F.when(outer, F.when(F.length(inner) > 2, inner).otherwise(token)).otherwise(token)
 
@@ -98,11 +114,14 @@ def text_tokens(df: DataFrame, key: str, text_col: str) -> DataFrame:
     but_at = F.array_position(F.transform(toks, lambda t: F.lower(bare(t))), "but") - 1
     facts = df.select(key, text_col, tokens(text).alias("__toks")).select(
         key, "__toks",
-        F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
+        F.least(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"), F.lit(""))),
                 F.lit(MAX_EXCLAMATIONS)).alias("exclamations"),
         F.forall(toks, _is_caps).alias("all_caps"),
         F.when(F.lower(text).contains("but"), but_at).otherwise(-1).alias("but_at"))
-    return facts.select("*", F.posexplode(toks).alias("pos", "__written")).withColumn("tok", bare(F.col("__written")))
+    # Given the plain column, Spark would split every text once more beforehand, to skip those without tokens.
+    some = F.when(F.size(toks) > 0, toks)
+    words = facts.select("*", F.posexplode(some).alias("pos", "__written"))
+    return words.withColumn("tok", bare(F.col("__written"), every_token=True))
 
 
 def adjust_valences(hits: DataFrame, out: str = "__adjusted") -> DataFrame:

@@ -1,7 +1,13 @@
 """Plan shapes: no Python evaluation in the text pass, no cartesian products, pruned scans."""
 
+import string
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from staylens import jobs
-from staylens.operators.language import language_scores
+from staylens.operators.language import TRIGRAMS_PER_ROW, language_scores
+from staylens.operators.sentiment import bare, text_tokens
 from staylens.operators.text_analysis import analyze_text
 from staylens.plans import gold
 
@@ -31,6 +37,29 @@ def test_detection_compares_trigrams_as_numbers(spark, small_dir):
     assert {r.k: r.known_trigrams for r in scores.collect()} == expected
 
 
+def test_neighbouring_trigrams_are_added_up_before_the_aggregation(spark, small_dir):
+    model = jobs.language_model(spark, small_dir)
+    text = "the guest house"
+    texts = spark.createDataFrame([(n, text[:n]) for n in range(len(text) + 1)], "k long, t string")
+    scores = language_scores(texts, "k", "t", model)
+    assert _plan(scores).count("BroadcastHashJoin") == TRIGRAMS_PER_ROW > 1
+    # Weights too large to broadcast are looked up one by one, with the same sums.
+    large = replace(model, weight_rows=10**9)
+    assert not large.fits_broadcast
+    assert sorted(map(tuple, scores.collect())) == sorted(map(tuple, language_scores(texts, "k", "t", large).collect()))
+
+
+def test_texts_are_split_into_tokens_once(spark):
+    texts = spark.createDataFrame([(1, "A (lovely) stay, but :) noisy!"), (2, "a"), (3, "")], "k long, t string")
+    words = text_tokens(texts, "k", "t")
+    assert "size(filter" not in _plan(words)
+    assert [r.tok for r in words.orderBy("pos").collect()] == ["lovely", "stay", "but", ":)", "noisy"]
+    tokens = [a + b + c for a in string.printable[:95] for b in ("", "x", "xyz") for c in ("", ".", "{", "0", "Z")]
+    both = spark.createDataFrame([(t,) for t in tokens], "t string").select(
+        "t", bare(F.col("t")).alias("few"), bare(F.col("t"), every_token=True).alias("every"))
+    assert both.where("few <> every").count() == 0
+
+
 def test_report_plan(spark, small_dir):
     report = gold.listings_report(jobs.clean_listings(spark, small_dir), jobs.clean_registry(spark, small_dir))
     plan = _plan(report)

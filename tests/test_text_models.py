@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from staylens import jobs
+from staylens.functions.text import is_too_short
 from staylens.operators import language as lg
 from staylens.operators import sentiment as st
 from staylens.operators.text_analysis import analyze_text
@@ -96,3 +97,10 @@ def test_labels_are_the_same_when_the_models_are_too_large_to_broadcast(spark, s
     expected = sorted(map(tuple, jobs.analyze_review_text(spark, small_dir).collect()))
     monkeypatch.setattr("staylens.operators.language.MAX_BROADCAST_BYTES", 0)
     assert sorted(map(tuple, jobs.analyze_review_text(spark, small_dir).collect())) == expected
+
+
+def test_short_texts_are_those_with_few_characters_besides_whitespace(spark):
+    texts = ["", " ", "ab", "a \n b", "a b c", "  a\tb\n\nc ", "\u00e9\U0001f600", "\u00e9\U0001f600!", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(is_too_short(F.col("t"))).collect()] == [
+        t is None or len("".join(t.split())) < 3 for t in texts]
