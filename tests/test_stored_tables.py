@@ -219,3 +219,16 @@ def test_stored_reviews_are_scored_without_shuffling_their_texts(spark, small_di
     scored = store.read_bucketed(sent.SENTIMENT_LAYER, sent.SENTIMENT_TABLE, "review_id").select("review_id")
     plan = sent.score_reviews(sent.unscored_reviews(reviews, scored), model, lexicon)._jdf.queryExecution()
     assert "Exchange hashpartitioning" not in plan.executedPlan().toString()
+
+
+def test_grouped_reviews_are_stored_compressed_and_without_another_shuffle(spark, small_dir, monkeypatch):
+    model, lexicon = jobs.language_model(spark, small_dir), jobs.sentiment_lexicon(spark, small_dir)
+    store = TableStore(spark, new_run_dir(spark, "grouped"))
+    clean = jobs.clean_reviews(spark, small_dir)
+    with monkeypatch.context() as m:
+        m.setattr(type(clean), "repartition", lambda *a: pytest.fail("shuffled again"))
+        reviews = sent.store_reviews(store, clean)
+        added = sent.append_review_sentiment(spark, reviews, store, model, lexicon)
+    assert _sorted(reviews) == _sorted(clean)
+    assert added.count() == clean.where("review_id IS NOT NULL").count()
+    assert all(".zstd." in name for table in (reviews, added) for name in table.inputFiles())
