@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,13 +44,12 @@ def review_sentiment_stream(raw_stream: DataFrame, table_path: str, checkpoint:
         vx.parse_date(F.col("date")).alias("review_date"), "reviewer_id", "processed_comments")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        # Scoring reads the batch twice; both reads must see the same copy of each review.
-        batch = batch.persist()
-        try:
-            scored = score_reviews(batch, model, lexicon)
-            scored.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # Scoring reads the batch three times, and all reads must see the same copy of each review. Spark finds
+        # persisted rows for the first read only and would deduplicate again for the others. Should an
+        # executor lose these rows, the batch fails and a restarted stream repeats it.
+        once = batch.localCheckpoint(storageLevel=StorageLevel.MEMORY_AND_DISK)
+        scored = score_reviews(once, model, lexicon)
+        scored.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (first.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(score))

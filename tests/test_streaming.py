@@ -62,3 +62,16 @@ def test_sentiment_stream_stores_each_review_with_the_score_of_its_text(spark, s
     counts = vt.read_latest(spark, f"{base}/out", rs.LABEL_COUNTS_SCHEMA, "listing_id")
     assert sorted(map(tuple, counts.collect()), key=repr) == sorted(
         map(tuple, gold.review_label_counts(stored).collect()), key=repr)
+
+
+def test_streamed_reviews_are_deduplicated_once_however_often_scoring_reads_them(spark, small_dir):
+    model, lexicon = jobs.language_model(spark, small_dir), jobs.sentiment_lexicon(spark, small_dir)
+    raw = jobs.reviews_raw(spark, small_dir)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.write.parquet(f"{base}/in")
+    query = rs.review_sentiment_stream(spark.readStream.schema(REVIEWS_BRONZE).parquet(f"{base}/in"),
+                                       f"{base}/out", f"{base}/ckpt", model, lexicon)
+    query.awaitTermination()
+    stored = rs.read_sentiment_table(spark, f"{base}/out").count()
+    updated = sum(state.numRowsUpdated for step in query.recentProgress for state in step.stateOperators)
+    assert updated == stored > 0
